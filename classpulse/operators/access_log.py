@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from classpulse.functions.text import clean_text, split_keep_trailing, trim_control
 from classpulse.functions.timefmt import log_time_millis
+from classpulse.operators.barrier import with_columns_once
 
 FIELD_SEPARATOR = " | "
 
@@ -56,15 +57,15 @@ def split_access_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when((method == "POST") & (n < 6), F.lit(POST_WITHOUT_BODY))
         .when((method == "POST") & (body == "-"), F.lit(POST_EMPTY_BODY))
     )
-    return staged.select(
-        "*",
-        clean_text(_field(f, 0)).alias("nginx_ip"),
-        log_time_millis(trim_control(_field(f, 1))).alias("nginx_time"),
-        method.alias("nginx_http_type"),
-        url.alias("nginx_url"),
-        body.alias("nginx_body"),
-        reason.alias("reason"),
-    ).drop("_fields", "_tokens")
+    parsed = {
+        "nginx_ip": clean_text(_field(f, 0)),
+        "nginx_time": log_time_millis(trim_control(_field(f, 1))),
+        "nginx_http_type": method,
+        "nginx_url": url,
+        "nginx_body": body,
+        "reason": reason,
+    }
+    return with_columns_once(staged, parsed).drop("_fields", "_tokens")
 
 
 def classify_requests(lines: DataFrame, value_col: str = "value") -> DataFrame:
