@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from classpulse.operators.facts import typed_facts
 from classpulse.settings import DecodeSettings, MetricSettings
-from classpulse.sources.tables import read_table
+from classpulse.sources.tables import read_table, spread_for_cpu
 
 # Key and IV of the sample beacon tables; deployments set
 # classpulse.cipher.key / classpulse.cipher.iv on the session instead.
@@ -31,23 +31,27 @@ def metric_settings(**overrides) -> MetricSettings:
 def access_lines(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
     """Raw access lines, optionally of one landing day (the filter reaches the Parquet scan)."""
     lines = read_table(spark, base_dir, "access_log")
-    return lines.where(F.col("dt") == F.lit(day).cast("date")) if day else lines
+    lines = lines.where(F.col("dt") == F.lit(day).cast("date")) if day else lines
+    return spread_for_cpu(lines)
 
 
-def decoded_lines(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+def decoded_lines(spark: SparkSession, base_dir: str, day: str | None = None, since: str | None = None,
+                  until: str | None = None) -> DataFrame:
+    """Decoded JSON lines of one landing day, a range of days, or all; filters reach the scan."""
     lines = read_table(spark, base_dir, "decoded_events")
-    return lines.where(F.col("dt") == F.lit(day).cast("date")) if day else lines
+    if day:
+        lines = lines.where(F.col("dt") == F.lit(day).cast("date"))
+    if since:
+        lines = lines.where(F.col("dt") >= F.lit(since).cast("date"))
+    if until:
+        lines = lines.where(F.col("dt") <= F.lit(until).cast("date"))
+    return spread_for_cpu(lines)
 
 
 def facts(spark: SparkSession, base_dir: str, day: str | None = None, since: str | None = None,
           until: str | None = None) -> DataFrame:
     """Typed facts of decoded events, restricted to landing days when asked."""
-    lines = decoded_lines(spark, base_dir, day)
-    if since:
-        lines = lines.where(F.col("dt") >= F.lit(since).cast("date"))
-    if until:
-        lines = lines.where(F.col("dt") <= F.lit(until).cast("date"))
-    return typed_facts(lines)
+    return typed_facts(decoded_lines(spark, base_dir, day, since, until))
 
 
 def last_landing_day(spark: SparkSession, base_dir: str, until: str | None = None):

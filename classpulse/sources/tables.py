@@ -14,3 +14,16 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a warehouse folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Decoding is CPU-bound per row.  Large inputs are split by the file source
+    into many more partitions than cores and pass through unchanged; a small
+    file with a single row group would otherwise be decoded by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
