@@ -11,10 +11,9 @@ strip one synthetic PKCS block around the real cipher text:
   yields the cipher block that decrypts to a full PKCS padding block; append it,
   decrypt with PKCS, and the padding block is removed again.
 
-Everything stays a JVM expression, so decoding never leaves the codegen path
-for Python.  Keys are plain literals in the plan; alias results so the key does
-not show up in column names, and configure ``spark.sql.redaction.string.regex``
-for plan output.
+Everything stays a JVM expression, so decoding never leaves Spark for Python.
+Key and IV appear in the plan as binary literals; configure
+``spark.sql.redaction.string.regex`` for plan output.
 """
 
 from __future__ import annotations
@@ -22,72 +21,87 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classpulse.functions.text import let, trim_control
+from classpulse.functions.text import let_sql, raw, trim_control_sql
 
-_BASE64_ALPHABET_ONLY = r"[^A-Za-z0-9+/=]"
-_WELL_PADDED = r"^[A-Za-z0-9+/]*={0,2}$"
+_NOT_BASE64 = "[^A-Za-z0-9+/=]"
+_LINE_BREAKS = "[\\r\\n]"
+_WELL_PADDED = "^[A-Za-z0-9+/]*={0,2}$"
 
 
-def _key(value: str) -> Column:
-    return F.lit(value.encode("utf-8")) if isinstance(value, str) else F.lit(value)
+def _bytes(value: str | bytes) -> str:
+    data = value.encode("utf-8") if isinstance(value, str) else value
+    return f"X'{data.hex()}'"
 
 
-def zero_pad(data: Column) -> Column:
+def zero_pad_sql(data: str) -> str:
     """Append zero bytes up to a multiple of 16, at least 16 bytes."""
-    n = F.octet_length(data)
-    target = F.greatest(F.lit(16), F.ceil(n / F.lit(16.0)).cast("int") * 16)
-    return F.rpad(data, target, F.lit(b"\x00"))
+    return let_sql(data, lambda v: f"rpad({v}, greatest(16, cast(ceil(octet_length({v}) / 16.0) as int) * 16), X'00')")
 
 
-def encrypt_zero_padded(plaintext: Column, key: str, iv: str) -> Column:
+def encrypt_zero_padded_sql(plaintext: str, key: str, iv: str) -> str:
+    encoded = f"encode({plaintext}, 'UTF-8')"
+    full = f"aes_encrypt({zero_pad_sql(encoded)}, {_bytes(key)}, 'CBC', 'PKCS', {_bytes(iv)})"
+    return let_sql(full, lambda f: f"substr({f}, 17, octet_length({f}) - 32)")
+
+
+def encrypt_zero_padded(plaintext: str, key: str, iv: str) -> Column:
     """UTF-8 text -> AES-128-CBC cipher bytes of its zero-padded form."""
-    padded = let(F.encode(plaintext, "UTF-8"), zero_pad)
-    full = F.aes_encrypt(padded, _key(key), F.lit("CBC"), F.lit("PKCS"), _key(iv))
-    return let(full, lambda f: f.substr(F.lit(17), F.octet_length(f) - 32))
+    return F.expr(encrypt_zero_padded_sql(plaintext, key, iv))
+
 
+def base64_lines_sql(data: str, width: int = 76) -> str:
+    flat = f"regexp_replace(base64({data}), {raw(_LINE_BREAKS)}, '')"
+    return f"regexp_replace({flat}, '(.{{1,{width}}})', concat('$1', char(10)))"
 
-def base64_lines(data: Column, width: int = 76) -> Column:
+
+def base64_lines(data: str, width: int = 76) -> Column:
     """Standard Base64 broken into lines of ``width`` characters, each ending in '\\n'."""
-    flat = F.regexp_replace(F.base64(data), r"[\r\n]", "")
-    return F.regexp_replace(flat, "(.{1,%d})" % width, "$1\n")
+    return F.expr(base64_lines_sql(data, width))
 
 
-def lenient_base64_decode(text: Column) -> Column:
+def lenient_base64_decode_sql(text: str) -> str:
     """Decode Base64 text, skipping characters outside the alphabet.
 
     Missing padding is accepted; wrong padding ('=' in the middle, three '=',
     or a padded length that is not a multiple of four) gives NULL.
     """
-    def decode(core: Column) -> Column:
-        bare_len = F.length(F.regexp_replace(core, "=+$", ""))
-        has_pad = F.length(core) > bare_len
-        valid = core.rlike(_WELL_PADDED) & (bare_len % 4 != 1) & (~has_pad | (F.length(core) % 4 == 0))
-        repadded = F.rpad(F.regexp_replace(core, "=+$", ""), F.floor((bare_len + 3) / 4).cast("int") * 4, F.lit("="))
-        return F.when(valid & (bare_len > 0), F.try_to_binary(repadded, F.lit("base64")))
 
-    return let(F.regexp_replace(text, _BASE64_ALPHABET_ONLY, ""), decode)
+    def with_core(c: str) -> str:
+        def with_bare(b: str) -> str:
+            valid = (
+                f"{c} RLIKE {raw(_WELL_PADDED)} AND length({b}) % 4 != 1 AND length({b}) > 0 "
+                f"AND (length({c}) = length({b}) OR length({c}) % 4 = 0)"
+            )
+            repadded = f"rpad({b}, cast(floor((length({b}) + 3) / 4) as int) * 4, '=')"
+            return f"CASE WHEN {valid} THEN try_to_binary({repadded}, 'base64') END"
+
+        return let_sql(f"regexp_replace({c}, '=+$', '')", with_bare)
 
+    return let_sql(f"regexp_replace({text}, {raw(_NOT_BASE64)}, '')", with_core)
 
-def decrypt_zero_padded(cipher: Column, key: str, iv: str) -> Column:
+
+def decrypt_zero_padded_sql(cipher: str, key: str, iv: str) -> str:
     """AES-128-CBC bytes without cipher padding -> trimmed UTF-8 text, NULL if unusable.
 
     The length must be positive and a multiple of 16.  Invalid UTF-8 becomes
     U+FFFD and characters up to U+0020 (the zero padding included) are trimmed
     from both ends.  A wrong key yields garbage text, not NULL.
     """
-    def decrypt(c: Column) -> Column:
-        n = F.octet_length(c)
-        last_block = c.substr(n - 15, F.lit(16))
-        pad_block = F.aes_encrypt(F.lit(b""), _key(key), F.lit("CBC"), F.lit("PKCS"), last_block).substr(
-            F.lit(17), F.lit(16)
-        )
-        plain = F.try_aes_decrypt(F.concat(_key(iv), c, pad_block), _key(key), F.lit("CBC"), F.lit("PKCS"))
-        text = trim_control(F.make_valid_utf8(plain.cast("string")))
-        return F.when(c.isNotNull() & (n > 0) & (n % 16 == 0), text)
+    k, i = _bytes(key), _bytes(iv)
+
+    def body(c: str) -> str:
+        pad_block = f"substr(aes_encrypt(X'', {k}, 'CBC', 'PKCS', substr({c}, octet_length({c}) - 15, 16)), 17, 16)"
+        plain = f"try_aes_decrypt(concat({i}, {c}, {pad_block}), {k}, 'CBC', 'PKCS')"
+        text = trim_control_sql(f"make_valid_utf8(cast({plain} as string))")
+        return f"CASE WHEN {c} IS NOT NULL AND octet_length({c}) > 0 AND octet_length({c}) % 16 = 0 THEN {text} END"
+
+    return let_sql(cipher, body)
+
 
-    return let(cipher, decrypt)
+def decrypt_base64_payload_sql(text: str, key: str, iv: str) -> str:
+    return decrypt_zero_padded_sql(lenient_base64_decode_sql(text), key, iv)
 
 
-def decrypt_base64_payload(text: Column, key: str, iv: str) -> Column:
+def decrypt_base64_payload(text: str, key: str, iv: str) -> Column:
     """Base64 text of a zero-padded AES-128-CBC payload -> plaintext, NULL on failure."""
-    return decrypt_zero_padded(lenient_base64_decode(text), key, iv)
+    return F.expr(decrypt_base64_payload_sql(text, key, iv))

@@ -2,7 +2,8 @@
 
 Spark's map builders either throw on a repeated key or keep every copy, so
 these helpers resolve repeats explicitly with "the last occurrence wins",
-independent of the session's ``spark.sql.mapKeyDedupPolicy``.
+independent of the session's ``spark.sql.mapKeyDedupPolicy``.  Like
+``functions.text`` they compose SQL text (``*_sql``) and parse it once.
 """
 
 from __future__ import annotations
@@ -10,54 +11,59 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from classpulse.functions.text import let, split_keep_trailing
+from classpulse.functions.text import fresh, let_sql, raw, split_keep_trailing_sql
 
 TEXT_MAP = "map<string,string>"
+EMPTY_TEXT_MAP_SQL = "cast(map() as map<string,string>)"
 
 
-def last_wins_entries(entries: Column) -> Column:
+def last_wins_entries_sql(entries: str) -> str:
     """Keep, for each key, only the last entry of an array of (key, value) structs."""
 
-    def dedupe(es: Column) -> Column:
-        return let(F.transform(es, lambda e: e["key"]), lambda keys: F.when(
-            F.size(F.array_distinct(keys)) == F.size(keys), es
-        ).otherwise(
-            F.filter(es, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys) + 1), e["key"]))
-        ))
+    def dedupe(es: str) -> str:
+        def with_keys(ks: str) -> str:
+            e, i = fresh("e"), fresh("i")
+            later = f"slice({ks}, {i} + 2, size({ks}) + 1)"
+            return (
+                f"CASE WHEN size(array_distinct({ks})) = size({ks}) THEN {es} "
+                f"ELSE filter({es}, ({e}, {i}) -> NOT array_contains({later}, {e}.key)) END"
+            )
 
-    return let(entries, dedupe)
+        e = fresh("e")
+        return let_sql(f"transform({es}, {e} -> {e}.key)", with_keys)
 
+    return let_sql(entries, dedupe)
 
-def map_last_wins(entries: Column) -> Column:
-    """Build a map from (key, value) structs where a repeated key keeps its last value."""
-    return F.map_from_entries(last_wins_entries(entries))
 
+def last_wins_entries(entries: str) -> Column:
+    return F.expr(last_wins_entries_sql(entries))
 
-def overlay(base: Column, top: Column) -> Column:
+
+def map_last_wins_sql(entries: str) -> str:
+    return f"map_from_entries({last_wins_entries_sql(entries)})"
+
+
+def overlay_sql(base: str, top: str) -> str:
     """Right-biased merge: entries of ``top`` replace equal keys of ``base``."""
-    return let(top, lambda t: F.map_concat(F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(t), k)), t))
 
+    def body(t: str) -> str:
+        k, v = fresh("k"), fresh("x")
+        return f"map_concat(map_filter({base}, ({k}, {v}) -> NOT array_contains(map_keys({t}), {k})), {t})"
 
-def drop_keys(m: Column, *keys: str) -> Column:
-    """Remove the given keys from a map."""
-    return F.map_filter(m, lambda k, v: ~k.isin(*keys))
+    return let_sql(top, body)
 
 
-def _pairs_to_map(pieces: Column) -> Column:
-    pattern = r"(?s)^=*([^=]*)=*(.*)$"
+def overlay(base: str, top: str) -> Column:
+    return F.expr(overlay_sql(base, top))
 
-    def entry(p: Column) -> Column:
-        key = F.regexp_extract(p, pattern, 1)
-        value = F.regexp_extract(p, pattern, 2)
-        return F.struct(
-            F.when(key == "", F.lit("-")).otherwise(key).alias("key"),
-            F.when(value == "", F.lit("-")).otherwise(value).alias("value"),
-        )
 
-    return map_last_wins(F.transform(pieces, entry))
+def drop_keys_sql(m: str, *keys: str) -> str:
+    k, v = fresh("k"), fresh("x")
+    listed = ", ".join("'" + key + "'" for key in keys)
+    return f"map_filter({m}, ({k}, {v}) -> NOT {k} IN ({listed}))"
 
 
-def query_string_map(text: Column) -> Column:
+def query_string_map_sql(text: str) -> str:
     """Turn ``a=1&b=2`` text (a URL or a form body) into a map of text attributes.
 
     The text after the first '?' is used, or all of it when there is none.
@@ -67,19 +73,36 @@ def query_string_map(text: Column) -> Column:
     empty keys and values become '-'.  There is no percent-decoding, and the
     last occurrence of a repeated key wins.
     """
-    after = F.regexp_replace(text, r"(?s)^[^?]*\?", "")
-    return _pairs_to_map(split_keep_trailing(after, "&"))
+    after = f"regexp_replace({text}, {raw('(?s)^[^?]*[?]')}, '')"
+    pieces = split_keep_trailing_sql(after, "&")
+    pattern = raw("(?s)^=*([^=]*)=*(.*)$")
+    s = fresh("s")
+    entry = (
+        f"named_struct('key', coalesce(nullif(regexp_extract({s}, {pattern}, 1), ''), '-'), "
+        f"'value', coalesce(nullif(regexp_extract({s}, {pattern}, 2), ''), '-'))"
+    )
+    return map_last_wins_sql(f"transform({pieces}, {s} -> {entry})")
+
 
+def query_string_map(text: str) -> Column:
+    return F.expr(query_string_map_sql(text))
 
-def json_object_map(text: Column) -> Column:
+
+def json_object_map_sql(text: str) -> str:
     """Parse a JSON object into a map of text values; NULL unless ``text`` is an object.
 
     String values are kept as they are, numbers and booleans as their JSON
     text, objects and arrays as compact JSON text.  JSON nulls are left out and
     a repeated key keeps its last value.
     """
-    def build(parsed: Column) -> Column:
-        entries = F.filter(F.map_entries(parsed), lambda e: e["value"].isNotNull())
-        return F.when(parsed.isNotNull(), map_last_wins(entries))
 
-    return let(F.from_json(text, TEXT_MAP), build)
+    def build(m: str) -> str:
+        e = fresh("e")
+        entries = f"filter(map_entries({m}), {e} -> {e}.value IS NOT NULL)"
+        return f"CASE WHEN {m} IS NOT NULL THEN {map_last_wins_sql(entries)} END"
+
+    return let_sql(f"from_json({text}, '{TEXT_MAP}')", build)
+
+
+def json_object_map(text: str) -> Column:
+    return F.expr(json_object_map_sql(text))

@@ -1,56 +1,88 @@
-"""Text helpers: control-character trimming, field splitting and hex unescaping."""
+"""Text helpers: control-character trimming, field splitting and hex unescaping.
+
+Builders come in pairs: ``name_sql(expr) -> str`` composes Spark SQL text
+over an input expression (a column name or any SQL expression), and
+``name(expr) -> Column`` parses it once with ``F.expr``.  Composing text keeps
+plan construction to one call per column however deep the expression is;
+building the same trees from Python ``Column`` objects costs thousands of
+round trips to the JVM.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable
+import itertools
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java-style trim: every character from U+0000 to U+0020 at either end.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+
+# The escape marker backslash-x, as text and as a regular expression.
+ESCAPE_MARK = "\\x"
+ESCAPE_REGEX = "\\\\x"
+
+_names = itertools.count()
+
+
+def fresh(prefix: str) -> str:
+    """A lambda variable name not used elsewhere in the expression."""
+    return f"_{prefix}{next(_names)}"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+def raw(text: str) -> str:
+    """A raw SQL string literal (backslashes kept as written)."""
+    if "'" in text:
+        raise ValueError("raw literals cannot hold a quote")
+    return f"r'{text}'"
 
-    Column builders that use an input several times would otherwise copy the
-    input's whole expression tree into each use; nested builders then grow
-    the plan exponentially.
+
+def let_sql(value: str, body) -> str:
+    """Evaluate ``value`` once and pass its lambda variable name to ``body``.
+
+    Expressions that use an input several times would otherwise repeat the
+    input's whole expression in each use.
     """
-    return F.element_at(F.transform(F.array(value), body), 1)
+    v = fresh("v")
+    return f"element_at(transform(array({value}), {v} -> {body(v)}), 1)"
+
+
+def trim_control_sql(x: str) -> str:
+    return f"regexp_replace({x}, {raw(EDGE_CONTROL)}, '')"
 
 
-def trim_control(col: Column) -> Column:
+def trim_control(x: str) -> Column:
     """Remove characters up to U+0020 from both ends (Spark's trim only removes spaces)."""
-    return F.regexp_replace(col, _EDGE_CONTROL, "")
+    return F.expr(trim_control_sql(x))
 
 
-def dash_if_empty(col: Column) -> Column:
-    """Replace NULL or empty text with the '-' sentinel."""
-    return let(col, lambda v: F.when(v.isNull() | (v == ""), F.lit("-")).otherwise(v))
+def clean_text_sql(x: str) -> str:
+    return f"coalesce(nullif({trim_control_sql(x)}, ''), '-')"
 
 
-def clean_text(col: Column) -> Column:
-    """Trim control characters and turn an empty result into '-'."""
-    return F.coalesce(F.nullif(trim_control(col), F.lit("")), F.lit("-"))
+def clean_text(x: str) -> Column:
+    """Trim control characters; NULL or empty becomes '-'."""
+    return F.expr(clean_text_sql(x))
 
 
-def split_keep_trailing(col: Column, separator: str) -> Column:
+def split_keep_trailing_sql(x: str, separator: str) -> str:
     """Split on a literal separator, dropping empty tokens except a trailing one.
 
     A zero-length field therefore shifts later fields left, while text that
     ends with the separator keeps one empty last field.  Runs of separators are
     collapsed and a leading one removed before a plain split.
     """
-    sep = re.escape(separator)
-    collapsed = F.regexp_replace(col, "(?:%s)+" % sep, separator.replace("\\", "\\\\").replace("$", "\\$"))
-    stripped = F.regexp_replace(collapsed, "^" + sep, "")
-    return F.split(stripped, sep, -1)
+    sep = "".join("\\" + c if not c.isalnum() else c for c in separator)
+    collapsed = f"regexp_replace({x}, {raw('(?:' + sep + ')+')}, '{separator}')"
+    stripped = f"regexp_replace({collapsed}, {raw('^' + sep)}, '')"
+    return f"split({stripped}, {raw(sep)}, -1)"
 
 
-def _unescape_pass(col: Column) -> Column:
+def split_keep_trailing(x: str, separator: str) -> Column:
+    return F.expr(split_keep_trailing_sql(x, separator))
+
+
+def _unescape_pass_sql(x: str) -> str:
     r"""One left-to-right pass over ``\xHH`` escapes.
 
     The text is cut at each literal ``\x``; the piece after a cut starts with
@@ -59,36 +91,35 @@ def _unescape_pass(col: Column) -> Column:
     the ``\x``, and fewer than two characters at the very end cut the text.
     """
 
-    def one_pass(text: Column) -> Column:
-        return let(F.split(text, r"\\x", -1), lambda parts: _join_pieces(parts))
-
-    return let(col, lambda text: F.when(F.instr(text, "\\x") == 0, text).otherwise(one_pass(text)))
+    def pieces(parts: str) -> str:
+        p, i = fresh("p"), fresh("i")
+        code = f"cast(conv(substr({p}, 1, 2), 16, 10) as int)"
+        piece = (
+            f"CASE WHEN {i} = 0 THEN {p} "
+            f"WHEN length({p}) >= 2 AND substr({p}, 1, 2) RLIKE '^[0-9a-fA-F]{{2}}$' THEN "
+            f"concat(CASE WHEN {code} BETWEEN 31 AND 127 THEN char({code}) ELSE '' END, substr({p}, 3)) "
+            f"WHEN {i} = size({parts}) - 1 AND length({p}) < 2 THEN '' "
+            f"ELSE {p} END"
+        )
+        return f"array_join(transform({parts}, ({p}, {i}) -> {piece}), '')"
 
+    def body(t: str) -> str:
+        parts = f"split({t}, {raw(ESCAPE_REGEX)}, -1)"
+        return f"CASE WHEN instr({t}, {raw(ESCAPE_MARK)}) = 0 THEN {t} ELSE {let_sql(parts, pieces)} END"
 
-def _join_pieces(parts: Column) -> Column:
-    last = F.size(parts) - 1
+    return let_sql(x, body)
 
-    def piece(p: Column, i: Column) -> Column:
-        head = F.substring(p, 1, 2)
-        is_hex = (F.length(p) >= 2) & head.rlike("^[0-9a-fA-F]{2}$")
-        code = F.conv(head, 16, 10).cast("int")
-        decoded = F.when(code.between(0x1F, 0x7F), F.char(code)).otherwise(F.lit(""))
-        return (
-            F.when(i == 0, p)
-            .when(is_hex, F.concat(decoded, F.substring(p, 3, 1 << 30)))
-            .when((i == last) & (F.length(p) < 2), F.lit(""))
-            .otherwise(p)
-        )
 
-    return F.array_join(F.transform(parts, piece), "")
+def unescape_hex_sql(x: str, passes: int = 2) -> str:
+    out = x
+    for _ in range(passes):
+        out = _unescape_pass_sql(out)
+    return out
 
 
-def unescape_hex(col: Column, passes: int = 2) -> Column:
+def unescape_hex(x: str, passes: int = 2) -> Column:
     r"""Restore the web server's ``\xHH`` escapes, scanning ``passes`` times.
 
     Two passes turn a doubly escaped ``\x5Cx22`` into ``"``.
     """
-    out = col
-    for _ in range(passes):
-        out = _unescape_pass(out)
-    return out
+    return F.expr(unescape_hex_sql(x, passes))

@@ -8,10 +8,10 @@ expressions: no shuffle and no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.functions.text import clean_text, split_keep_trailing, trim_control
+from classpulse.functions.text import clean_text_sql, split_keep_trailing_sql, trim_control_sql
 from classpulse.functions.timefmt import log_time_millis
 from classpulse.operators.barrier import with_columns_once
 
@@ -28,10 +28,6 @@ ACCEPTED = "accepted"
 PARSED_COLUMNS = ["nginx_ip", "nginx_time", "nginx_http_type", "nginx_url", "nginx_body"]
 
 
-def _field(fields: Column, i: int) -> Column:
-    return F.when(F.size(fields) > i, fields[i])
-
-
 def split_access_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed request columns and the rejection ``reason`` (NULL when accepted).
 
@@ -39,33 +35,32 @@ def split_access_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     does not parse), ``nginx_http_type``, ``nginx_url``, ``nginx_body`` (all
     spaces deleted, '-' when empty or absent) and ``reason``.
     """
-    fields = split_keep_trailing(F.col(value_col), FIELD_SEPARATOR)
-    staged = lines.withColumn("_fields", fields)
-    f = F.col("_fields")
-    tokens = F.filter(F.split(trim_control(_field(f, 2)), " ", -1), lambda x: x != "")
-    staged = staged.withColumn("_tokens", tokens)
-    t = F.col("_tokens")
-    method = clean_text(_field(t, 0))
-    url = clean_text(_field(t, 1))
-    body = F.regexp_replace(F.coalesce(_field(f, 5), F.lit("")), " ", "")
-    body = F.when(body == "", F.lit("-")).otherwise(body)
-    n = F.size(f)
-    reason = (
-        F.when(n < 3, F.lit(TOO_FEW_FIELDS))
-        .when(F.size(t) < 2, F.lit(SHORT_REQUEST))
-        .when(~method.isin("GET", "POST") | (url == "-"), F.lit(BAD_METHOD_OR_URL))
-        .when((method == "POST") & (n < 6), F.lit(POST_WITHOUT_BODY))
-        .when((method == "POST") & (body == "-"), F.lit(POST_EMPTY_BODY))
+    staged = lines.withColumn("_fields", F.expr(split_keep_trailing_sql(value_col, FIELD_SEPARATOR)))
+    request = trim_control_sql("get(_fields, 2)")
+    staged = staged.withColumn("_tokens", F.expr(f"filter(split({request}, ' ', -1), x -> x != '')"))
+    staged = staged.withColumns(
+        {
+            "_method": F.expr(clean_text_sql("get(_tokens, 0)")),
+            "_url": F.expr(clean_text_sql("get(_tokens, 1)")),
+            "_body": F.expr("coalesce(nullif(replace(coalesce(get(_fields, 5), ''), ' ', ''), ''), '-')"),
+        }
+    )
+    reason = F.expr(
+        f"""CASE WHEN size(_fields) < 3 THEN '{TOO_FEW_FIELDS}'
+                 WHEN size(_tokens) < 2 THEN '{SHORT_REQUEST}'
+                 WHEN _method NOT IN ('GET', 'POST') OR _url = '-' THEN '{BAD_METHOD_OR_URL}'
+                 WHEN _method = 'POST' AND size(_fields) < 6 THEN '{POST_WITHOUT_BODY}'
+                 WHEN _method = 'POST' AND _body = '-' THEN '{POST_EMPTY_BODY}' END"""
     )
     parsed = {
-        "nginx_ip": clean_text(_field(f, 0)),
-        "nginx_time": log_time_millis(trim_control(_field(f, 1))),
-        "nginx_http_type": method,
-        "nginx_url": url,
-        "nginx_body": body,
+        "nginx_ip": F.expr(clean_text_sql("get(_fields, 0)")),
+        "nginx_time": log_time_millis(F.expr(trim_control_sql("get(_fields, 1)"))),
+        "nginx_http_type": F.col("_method"),
+        "nginx_url": F.col("_url"),
+        "nginx_body": F.col("_body"),
         "reason": reason,
     }
-    return with_columns_once(staged, parsed).drop("_fields", "_tokens")
+    return with_columns_once(staged, parsed).drop("_fields", "_tokens", "_method", "_url", "_body")
 
 
 def classify_requests(lines: DataFrame, value_col: str = "value") -> DataFrame:

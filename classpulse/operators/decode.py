@@ -9,75 +9,74 @@ stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classpulse.functions.cipher import decrypt_base64_payload
-from classpulse.functions.maps import TEXT_MAP, drop_keys, json_object_map, overlay, query_string_map
-from classpulse.functions.text import let, unescape_hex
-
-
-
-def empty_map() -> Column:
-    return F.create_map().cast(TEXT_MAP)
+from classpulse.functions.cipher import decrypt_base64_payload_sql
+from classpulse.functions.maps import (
+    EMPTY_TEXT_MAP_SQL,
+    drop_keys_sql,
+    json_object_map_sql,
+    overlay_sql,
+    query_string_map_sql,
+)
+from classpulse.functions.text import fresh, let_sql, raw, unescape_hex_sql
 
+DATA_ENTRY = "body_attrs['data']"
+LINE_BREAKS = "[\\r\\n]"
 
 def unescape_request_fields(requests: DataFrame) -> DataFrame:
     r"""Restore ``\xHH`` escapes in ``nginx_url`` and ``nginx_body`` (two passes each)."""
     return requests.withColumns(
-        {"nginx_url": unescape_hex(F.col("nginx_url")), "nginx_body": unescape_hex(F.col("nginx_body"))}
+        {"nginx_url": F.expr(unescape_hex_sql("nginx_url")), "nginx_body": F.expr(unescape_hex_sql("nginx_body"))}
     )
 
 
-def query_attributes(url: Column) -> Column:
+def query_attributes_sql(url: str) -> str:
     """Attributes of a GET request: its query string as a text map."""
-    return query_string_map(url)
+    return query_string_map_sql(url)
 
 
-def body_attributes(body: Column) -> Column:
+def body_attributes_sql(body: str) -> str:
     """Attributes of a POST body: a JSON object's top-level keys, or form fields.
 
     Malformed JSON gives an empty map; the ``data`` entry is kept unchanged.
     """
-    return F.when(body.startswith("{"), F.coalesce(json_object_map(body), empty_map())).otherwise(
-        query_string_map(body)
+    return (
+        f"CASE WHEN startswith({body}, '{{') THEN coalesce({json_object_map_sql(body)}, {EMPTY_TEXT_MAP_SQL}) "
+        f"ELSE {query_string_map_sql(body)} END"
     )
 
 
-def data_is_object(data: Column) -> Column:
+def data_is_object_sql(data: str) -> str:
     """True when a ``data`` entry holds a JSON object (rather than cipher text)."""
-    return data.startswith("{") & json_object_map(data).isNotNull()
+    return f"(startswith({data}, '{{') AND {json_object_map_sql(data)} IS NOT NULL)"
 
 
-def envelope_plaintext(data: Column, key: str, iv: str) -> Column:
+def envelope_plaintext_sql(data: str, key: str, iv: str) -> str:
     """Decrypted text of a ``data`` entry that is not a JSON object; NULL on failure."""
-    return decrypt_base64_payload(F.regexp_replace(data, r"[\r\n]", ""), key, iv)
+    return decrypt_base64_payload_sql(f"regexp_replace({data}, {raw(LINE_BREAKS)}, '')", key, iv)
 
 
-def envelope_attributes(data: Column, key: str, iv: str) -> Column:
+def envelope_attributes_sql(data: str, key: str, iv: str) -> str:
     """Keys of the ``data`` envelope: the object itself, or the decrypted object."""
-    plain = envelope_plaintext(data, key, iv)
-    return let(
-        json_object_map(data),
-        lambda obj: F.when(data.isNull(), empty_map())
-        .when(data.startswith("{") & obj.isNotNull(), obj)
-        .otherwise(F.coalesce(json_object_map(plain), empty_map())),
-    )
 
+    def body(obj: str) -> str:
+        decrypted = json_object_map_sql(envelope_plaintext_sql(data, key, iv))
+        return (
+            f"CASE WHEN {data} IS NULL THEN {EMPTY_TEXT_MAP_SQL} "
+            f"WHEN startswith({data}, '{{') AND {obj} IS NOT NULL THEN {obj} "
+            f"ELSE coalesce({decrypted}, {EMPTY_TEXT_MAP_SQL}) END"
+        )
 
-def flatten_envelope(body_attrs: Column, key: str, iv: str) -> Column:
-    """Lift the ``data`` envelope's keys over the body's keys and drop ``data``."""
-    return drop_keys(overlay(body_attrs, envelope_attributes(body_attrs["data"], key, iv)), "data")
+    return let_sql(json_object_map_sql(data), body)
 
 
-def request_base_map() -> Column:
+def request_base_map_sql() -> str:
     """The request fields as a text map, the lowest layer of an event's attributes."""
-    return F.create_map(
-        F.lit("nginx_ip"), F.col("nginx_ip"),
-        F.lit("nginx_time"), F.col("nginx_time").cast("string"),
-        F.lit("nginx_http_type"), F.col("nginx_http_type"),
-        F.lit("nginx_url"), F.col("nginx_url"),
-        F.lit("nginx_body"), F.col("nginx_body"),
+    return (
+        "map('nginx_ip', nginx_ip, 'nginx_time', cast(nginx_time as string), 'nginx_http_type', nginx_http_type, "
+        "'nginx_url', nginx_url, 'nginx_body', nginx_body)"
     )
 
 
@@ -87,14 +86,15 @@ def with_body_attributes(requests: DataFrame, key: str, iv: str) -> DataFrame:
     Each map is computed once in its own projection and then referenced, so the
     JSON parse and the decryption are not repeated for every use.
     """
-    is_post = F.col("nginx_http_type") == "POST"
-    staged = requests.withColumn("body_attrs", F.when(is_post, body_attributes(F.col("nginx_body"))))
-    staged = staged.withColumn("_data", F.col("body_attrs")["data"])
+    staged = requests.withColumn(
+        "body_attrs", F.expr(f"CASE WHEN nginx_http_type = 'POST' THEN {body_attributes_sql('nginx_body')} END")
+    )
     staged = staged.withColumn(
-        "_envelope", F.when(is_post, envelope_attributes(F.col("_data"), key, iv))
+        "_envelope",
+        F.expr(f"CASE WHEN nginx_http_type = 'POST' THEN {envelope_attributes_sql(DATA_ENTRY, key, iv)} END"),
     )
-    flat = drop_keys(overlay(F.col("body_attrs"), F.col("_envelope")), "data")
-    return staged.withColumn("flat_attrs", flat).drop("_data", "_envelope")
+    flat = drop_keys_sql(overlay_sql("body_attrs", "_envelope"), "data")
+    return staged.withColumn("flat_attrs", F.expr(flat)).drop("_envelope")
 
 
 def with_request_attributes(requests: DataFrame, key: str, iv: str) -> DataFrame:
@@ -105,10 +105,10 @@ def with_request_attributes(requests: DataFrame, key: str, iv: str) -> DataFrame
     reads its URL parameters; a ``data`` parameter of a GET stays plain text.
     """
     staged = with_body_attributes(unescape_request_fields(requests), key, iv)
-    is_get = F.col("nginx_http_type") == "GET"
     staged = staged.withColumn(
-        "_top", F.when(is_get, query_attributes(F.col("nginx_url"))).otherwise(F.col("flat_attrs"))
+        "_top", F.expr(f"CASE WHEN nginx_http_type = 'GET' THEN {query_attributes_sql('nginx_url')} ELSE flat_attrs END")
     )
-    dropped = F.when(is_get, F.lit("nginx_url")).otherwise(F.lit("nginx_body"))
-    attrs = F.map_filter(overlay(request_base_map(), F.col("_top")), lambda k, v: k != dropped)
-    return staged.withColumn("attrs", attrs).drop("_top", "body_attrs", "flat_attrs")
+    k, v = fresh("k"), fresh("x")
+    dropped = "CASE WHEN nginx_http_type = 'GET' THEN 'nginx_url' ELSE 'nginx_body' END"
+    attrs = f"map_filter({overlay_sql(request_base_map_sql(), '_top')}, ({k}, {v}) -> {k} != {dropped})"
+    return staged.withColumn("attrs", F.expr(attrs)).drop("_top", "body_attrs", "flat_attrs")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.functions.maps import drop_keys, overlay
+from classpulse.functions.maps import drop_keys_sql, overlay_sql
 from classpulse.functions.timefmt import iso_millis_text, millis_text_to_timestamp
 from classpulse.operators.access_log import accepted_requests
 from classpulse.operators.decode import with_request_attributes
@@ -54,7 +54,7 @@ def normalized_requests(lines: DataFrame, code_maps: DataFrame, settings: Decode
 
 def to_events(normalized: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project normalized requests onto the canonical event schema (plus ``keep`` columns)."""
-    attrs = drop_keys(overlay(F.col("attrs"), F.create_map(F.lit("cmd_id"), F.col("cmd_id"))), *TYPED_KEYS)
+    attrs = F.expr(drop_keys_sql(overlay_sql("attrs", "map('cmd_id', cmd_id)"), *TYPED_KEYS))
     return normalized.select(
         *keep,
         millis_text_to_timestamp(F.col("attrs")["nginx_time"]).alias("event_time"),
@@ -101,19 +101,19 @@ def event_json(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     decimal text, ``nginx_time`` as epoch milliseconds).  ``extra`` names more
     text columns to add as keys (e.g. ``es_time``).
     """
-    typed = F.create_map(
-        F.lit("nginx_time"), F.unix_millis("event_time").cast("string"),
-        F.lit("nginx_ip"), F.col("ip"),
-        F.lit("nginx_http_type"), F.col("method"),
-        F.lit("uid"), F.col("uid"),
-        F.lit("institution_id"), F.col("institution_id").cast("string"),
-        F.lit("platform"), F.col("platform").cast("string"),
-        F.lit("play_type"), F.col("play_type").cast("string"),
-        F.lit("action"), F.col("action"),
-        F.lit("role"), F.col("role"),
-        F.lit("stream_id"), F.col("stream_id"),
-        *[x for name in extra for x in (F.lit(name), F.col(name).cast("string"))],
-    )
-    merged = overlay(F.col("attrs"), typed)
-    ordered = F.map_from_entries(F.array_sort(F.map_entries(merged)))
-    return events.withColumn("json", F.to_json(ordered))
+    typed = [
+        ("nginx_time", "cast(unix_millis(event_time) as string)"),
+        ("nginx_ip", "ip"),
+        ("nginx_http_type", "method"),
+        ("uid", "uid"),
+        ("institution_id", "cast(institution_id as string)"),
+        ("platform", "cast(platform as string)"),
+        ("play_type", "cast(play_type as string)"),
+        ("action", "action"),
+        ("role", "role"),
+        ("stream_id", "stream_id"),
+        *[(name, f"cast({name} as string)") for name in extra],
+    ]
+    typed_map = "map(" + ", ".join(f"'{k}', {v}" for k, v in typed) + ")"
+    merged = overlay_sql("attrs", typed_map)
+    return events.withColumn("json", F.expr(f"to_json(map_from_entries(array_sort(map_entries({merged}))))"))

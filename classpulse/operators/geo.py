@@ -55,4 +55,4 @@ def geolocate(df: DataFrame, ranges: DataFrame, ip_num_col: str, out: str = "fie
 
 def geolocate_text(df: DataFrame, ranges: DataFrame, ip_col: str, out: str = "fields") -> DataFrame:
     """Geolocate dotted IPv4 text (invalid text gets NULL), adding ``ip_num`` and ``out``."""
-    return geolocate(df.withColumn("ip_num", ipv4_to_long(F.col(ip_col))), ranges, "ip_num", out)
+    return geolocate(df.withColumn("ip_num", ipv4_to_long(ip_col)), ranges, "ip_num", out)

@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.functions.cipher import base64_lines, encrypt_zero_padded
+from classpulse.functions.cipher import base64_lines_sql, encrypt_zero_padded_sql
 from classpulse.functions.text import split_keep_trailing, trim_control
 from classpulse.functions.timefmt import local_date, parse_log_time
 from classpulse.operators import access_log as al
 from classpulse.operators.decode import (
-    body_attributes,
-    data_is_object,
-    envelope_plaintext,
-    query_attributes,
+    body_attributes_sql,
+    data_is_object_sql,
+    envelope_plaintext_sql,
+    query_attributes_sql,
     unescape_request_fields,
     with_body_attributes,
     with_request_attributes,
@@ -70,31 +70,31 @@ def unescape_log_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def extract_query_params(spark: SparkSession, base_dir: str) -> DataFrame:
     """Query attributes of every accepted GET request."""
     gets = _unescaped(spark, base_dir).where(F.col("nginx_http_type") == "GET")
-    return gets.select("value", query_attributes(F.col("nginx_url")).alias("attrs"))
+    return gets.select("value", F.expr(query_attributes_sql("nginx_url")).alias("attrs"))
 
 
 def decode_post_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Body attributes of every accepted POST request (JSON object or form)."""
     posts = _unescaped(spark, base_dir).where(F.col("nginx_http_type") == "POST")
-    return posts.select("value", body_attributes(F.col("nginx_body")).alias("attrs"))
+    return posts.select("value", F.expr(body_attributes_sql("nginx_body")).alias("attrs"))
 
 
 def decrypt_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plaintext of encrypted ``data`` payloads of POST bodies; NULL where decryption fails."""
     s = decode_settings(spark)
     posts = _unescaped(spark, base_dir).where(F.col("nginx_http_type") == "POST")
-    bodies = posts.select("value", body_attributes(F.col("nginx_body"))["data"].alias("data"))
-    payloads = bodies.where(F.col("data").isNotNull() & ~data_is_object(F.col("data")))
-    return payloads.select("value", "data", envelope_plaintext(F.col("data"), s.cipher_key, s.cipher_iv).alias("plaintext"))
+    bodies = posts.select("value", F.expr(body_attributes_sql("nginx_body"))["data"].alias("data"))
+    payloads = bodies.where(F.col("data").isNotNull() & ~F.expr(data_is_object_sql("data")))
+    plaintext = F.expr(envelope_plaintext_sql("data", s.cipher_key, s.cipher_iv))
+    return payloads.select("value", "data", plaintext.alias("plaintext"))
 
 
 def encrypt_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct decrypted payload encrypted back into the Base64 form the decoder accepts."""
     s = decode_settings(spark)
     plain = decrypt_payloads(spark, base_dir).where(F.col("plaintext").isNotNull()).select("plaintext").distinct()
-    return plain.select(
-        "plaintext", base64_lines(encrypt_zero_padded(F.col("plaintext"), s.cipher_key, s.cipher_iv)).alias("cipher")
-    )
+    cipher = base64_lines_sql(encrypt_zero_padded_sql("plaintext", s.cipher_key, s.cipher_iv))
+    return plain.select("plaintext", F.expr(cipher).alias("cipher"))
 
 
 def flatten_data_envelope(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,9 +184,9 @@ def serialize_events(spark: SparkSession, base_dir: str, day: str | None = None)
 def parse_time_columns(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
     """Log time text parsed into a timestamp, epoch milliseconds and a date; NULL where it fails."""
     lines = access_lines(spark, base_dir)
-    fields = split_keep_trailing(F.col("value"), al.FIELD_SEPARATOR)
+    fields = split_keep_trailing("value", al.FIELD_SEPARATOR)
     staged = lines.select("value", fields.alias("_f")).where(F.size("_f") >= 2)
-    staged = staged.select("value", trim_control(F.col("_f")[1]).alias("time_text"))
+    staged = staged.select("value", trim_control("_f[1]").alias("time_text"))
     staged = staged.withColumn("event_ts", parse_log_time(F.col("time_text")))
     return staged.select(
         "value", "time_text", "event_ts", F.unix_millis("event_ts").alias("event_ms"),

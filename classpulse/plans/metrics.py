@@ -56,7 +56,7 @@ def student_lesson_days(spark: SparkSession, base_dir: str, since: str | None =
     if as_one_day:
         f = f.withColumn("dt", F.lit(None).cast("date"))
     daily = m.student_lesson_day(f, metric_settings())
-    daily = daily.withColumn("_ip_num", ipv4_to_long(F.col("last_ip")))
+    daily = daily.withColumn("_ip_num", ipv4_to_long("last_ip"))
     located = geolocate(daily, read_table(spark, base_dir, "ip_ranges"), "_ip_num", out="_fields")
     return located.withColumn("location", F.col("_fields")[1]).drop("_ip_num", "_fields", "last_ip")
 

@@ -139,8 +139,8 @@ def parquet_round_trip(spark: SparkSession, base_dir: str, target: str | None =
 
 def find_users_in_region(spark: SparkSession, base_dir: str, text: str = "Karsova") -> DataFrame:
     """Users whose address lies in a directory range whose province contains ``text``."""
-    users = read_table(spark, base_dir, "user_ips").select("user_id", trim_control(F.col("ip")).alias("ip"))
-    users = users.withColumn("ip_num", ipv4_to_long(F.col("ip"))).where(F.col("ip_num").isNotNull())
+    users = read_table(spark, base_dir, "user_ips").select("user_id", trim_control("ip").alias("ip"))
+    users = users.withColumn("ip_num", ipv4_to_long("ip")).where(F.col("ip_num").isNotNull())
     located = geolocate(users, read_table(spark, base_dir, "ip_ranges"), "ip_num")
     region = F.col("fields")[1]
     return located.where(F.instr(region, text) > 0).select("user_id", region.alias("region"))

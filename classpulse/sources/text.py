@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classpulse.functions.text import trim_control
+from classpulse.functions.text import trim_control_sql
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,13 +20,11 @@ def scan_tab_pairs(spark: SparkSession, path: str, names: tuple[str, str] = ("us
     Tabs after the first one stay inside the second field.
     """
     lines = scan_text_lines(spark, path)
-    has_tab = F.instr("value", "\t") > 0
-    first = F.when(has_tab, F.substring_index("value", "\t", 1)).otherwise(F.col("value"))
-    rest = F.when(has_tab, F.expr("substr(value, instr(value, '\t') + 1)"))
+    first = "CASE WHEN instr(value, char(9)) > 0 THEN substring_index(value, char(9), 1) ELSE value END"
+    rest = "CASE WHEN instr(value, char(9)) > 0 THEN substr(value, instr(value, char(9)) + 1) END"
 
-    def clean(c):
-        t = trim_control(c)
-        return F.when(t != "", t)
+    def clean(c: str):
+        return F.expr(f"nullif({trim_control_sql(c)}, '')")
 
     return lines.select(clean(first).alias(names[0]), clean(rest).alias(names[1]))
 

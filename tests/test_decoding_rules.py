@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from classpulse.functions.cipher import base64_lines, decrypt_base64_payload, encrypt_zero_padded
+from classpulse.functions.cipher import base64_lines_sql, decrypt_base64_payload, encrypt_zero_padded_sql
 from classpulse.functions.maps import json_object_map, query_string_map
 from classpulse.functions.net import ipv4_to_long, stream_id_from_url
 from classpulse.functions.text import unescape_hex
@@ -19,7 +19,7 @@ IV = "fedcba9876543210"
 
 def one_col(spark, values, expr):
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_unescape_examples(spark):
@@ -45,12 +45,12 @@ def test_json_object_map_text_values(spark):
 
 def test_cipher_vector_and_round_trip(spark):
     df = spark.createDataFrame([('{"uid":"u7"}',)], "p string")
-    cipher = df.select(base64_lines(encrypt_zero_padded(F.col("p"), KEY, IV)).alias("c")).first()[0]
+    cipher = df.select(F.expr(base64_lines_sql(encrypt_zero_padded_sql("p", KEY, IV))).alias("c")).first()[0]
     assert cipher == "Q8Oe7RmZBPjgB9RnA1bNYg==\n"
     texts = ["x" * n for n in range(0, 70)] + ["名字", '{"a":"b"}']
     df = spark.createDataFrame([(t,) for t in texts], "p string")
-    enc = df.select("p", base64_lines(encrypt_zero_padded(F.col("p"), KEY, IV)).alias("c"))
-    rows = enc.select("p", "c", decrypt_base64_payload(F.col("c"), KEY, IV).alias("d")).collect()
+    enc = df.select("p", F.expr(base64_lines_sql(encrypt_zero_padded_sql("p", KEY, IV))).alias("c"))
+    rows = enc.select("p", "c", decrypt_base64_payload("c", KEY, IV).alias("d")).collect()
     for r in rows:
         assert r["d"] == r["p"]
         assert all(len(line) <= 76 for line in r["c"].split("\n")) and r["c"].endswith("\n")
