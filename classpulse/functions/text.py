@@ -11,6 +11,7 @@ round trips to the JVM.
 from __future__ import annotations
 
 import itertools
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ ESCAPE_MARK = "\\x"
 ESCAPE_REGEX = "\\\\x"
 
 _names = itertools.count()
+_SIMPLE_REFERENCE = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\['[A-Za-z0-9_]+'\])?$")
 
 
 def fresh(prefix: str) -> str:
@@ -43,6 +45,9 @@ def let_sql(value: str, body) -> str:
     Expressions that use an input several times would otherwise repeat the
     input's whole expression in each use.
     """
+    if _SIMPLE_REFERENCE.match(value):
+        # A column or lambda variable costs nothing to read again.
+        return body(value)
     v = fresh("v")
     return f"element_at(transform(array({value}), {v} -> {body(v)}), 1)"
 

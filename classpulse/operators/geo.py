@@ -35,15 +35,24 @@ def range_buckets(ranges: DataFrame) -> DataFrame:
     )
 
 
+# Largest bucketed directory (rows) that is broadcast; larger ones are shuffle-joined.
+MAX_BROADCAST_BUCKET_ROWS = 2_000_000
+
+
 def geolocate(df: DataFrame, ranges: DataFrame, ip_num_col: str, out: str = "fields") -> DataFrame:
     """Left-join each row's unsigned IPv4 value to its directory range, adding ``out``.
 
     Rows with a NULL address keep a NULL ``out``; row count never changes.
+    The bucketed directory has at most #ranges + 65,536 rows; it is broadcast
+    when that bound, checked by counting the directory, is small enough, so
+    a /16 prefix holding a large share of the events cannot skew a shuffle.
     """
     buckets = range_buckets(ranges).select(
         F.col("bucket").alias("_bucket"), F.col("start_ip").alias("_start"), F.col("end_ip").alias("_end"),
         F.col("fields").alias(out),
     )
+    if ranges.count() + (1 << BUCKET_BITS) <= MAX_BROADCAST_BUCKET_ROWS:
+        buckets = F.broadcast(buckets)
     keyed = df.withColumn("_ip_bucket", F.shiftright(F.col(ip_num_col), BUCKET_BITS))
     cond = (
         (F.col("_ip_bucket") == F.col("_bucket"))
