@@ -35,6 +35,7 @@ from classpulse.operators.normalize import (
     derive_stream_id as stream_id_expr,
 )
 from classpulse.plans.common import access_lines, decode_settings
+from classpulse.sources.files import write_json_lines
 from classpulse.sources.tables import read_table
 
 
@@ -176,6 +177,17 @@ def decode_access_logs(spark: SparkSession, base_dir: str, day: str | None = Non
     return decode_events(access_lines(spark, base_dir, day), cm, s)
 
 
+def decode_access_logs_to_files(spark: SparkSession, base_dir: str, out_dir: str, day: str | None = None) -> int:
+    """The batch decode job end to end: write the day's events as JSON lines, overwriting ``out_dir``.
+
+    Rejected lines are counted by reason (``decode_reject_report``); returns
+    the number of events written.
+    """
+    events = decode_access_logs(spark, base_dir, day)
+    write_json_lines(event_json(events).select("json"), out_dir)
+    return spark.read.text(out_dir).count()
+
+
 def serialize_events(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
     """Each decoded event as one flat, key-sorted JSON document with text values."""
     return event_json(decode_access_logs(spark, base_dir, day)).select("json")

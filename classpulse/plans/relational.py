@@ -17,6 +17,7 @@ from classpulse.functions.text import trim_control
 from classpulse.functions.timefmt import wall_clock
 from classpulse.operators.geo import geolocate
 from classpulse.plans.common import scratch_dir
+from classpulse.sources.files import read_merged_partitions, write_keyed_part
 from classpulse.sources.tables import read_table
 
 
@@ -137,6 +138,20 @@ def parquet_round_trip(spark: SparkSession, base_dir: str, target: str | None =
     return spark.read.parquet(target)
 
 
+def merge_schema_partitions(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Customer nation keys written as two partitions with different columns, read back as one table.
+
+    Partition ``key=1`` holds the square of the nation key, ``key=2`` its cube;
+    reading with schema merging gives both columns, NULL where a partition
+    lacks one, plus ``key`` from the folder names.
+    """
+    root = target or scratch_dir(spark, "merge_schema_partitions")
+    c = read_table(spark, base_dir, "customer").select("c_custkey", F.col("c_nationkey").cast("bigint").alias("value"))
+    write_keyed_part(c.withColumn("square", F.col("value") * F.col("value")), root, "key", 1)
+    write_keyed_part(c.withColumn("cube", F.col("value") * F.col("value") * F.col("value")), root, "key", 2)
+    return read_merged_partitions(spark, root).select("c_custkey", "value", "square", "cube", "key")
+
+
 def find_users_in_region(spark: SparkSession, base_dir: str, text: str = "Karsova") -> DataFrame:
     """Users whose address lies in a directory range whose province contains ``text``."""
     users = read_table(spark, base_dir, "user_ips").select("user_id", trim_control("ip").alias("ip"))

@@ -73,3 +73,14 @@ def test_indexing_twice_gives_the_same_documents(spark, tiny_dir):
     again = index_documents(lines.unionByName(lines), "2024-03-17").where("is_object").drop("is_object").distinct()
     assert sorted(docs.collect()) == sorted(again.collect())
     assert docs.count() == docs.select("index_name", "doc_id").distinct().count()
+
+
+def test_decode_job_writes_json_lines(spark, tiny_dir):
+    import json
+
+    out = tempfile.mkdtemp(prefix="decoded-") + "/day"
+    n = decoding.decode_access_logs_to_files(spark, tiny_dir, out, "2024-03-10")
+    again = decoding.decode_access_logs_to_files(spark, tiny_dir, out, "2024-03-10")
+    assert n == again == decoding.decode_access_logs(spark, tiny_dir, "2024-03-10").count()
+    first = json.loads(spark.read.text(out).first()[0])
+    assert all(isinstance(v, str) for v in first.values())
