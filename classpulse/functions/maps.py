@@ -88,6 +88,39 @@ def query_string_map(text: str) -> Column:
     return F.expr(query_string_map_sql(text))
 
 
+_NOT_BRACKET = r"[^\[\]{}]"
+_SPACE = r"\s"
+# A JSON string literal, as an unrolled loop so long strings never recurse deeply.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def whole_object_sql(text: str) -> str:
+    """True when ``text`` is one JSON object with nothing but white space after it.
+
+    Spark's JSON readers accept a leading object and ignore what follows it.
+    With string literals collapsed, the text must end in '}' and its brackets
+    must close the first '{' only at the very end.
+    """
+
+    def body(s: str) -> str:
+        brackets = f"regexp_replace({s}, {raw(_NOT_BRACKET)}, '')"
+        d, c = fresh("d"), fresh("c")
+        step = (
+            f"CASE WHEN {d} < 0 THEN {d} "
+            f"WHEN {c} IN ('{{', '[') THEN {d} + 1 "
+            f"WHEN {d} = 1 THEN -1 ELSE {d} - 1 END"
+        )
+
+        def depth(b: str) -> str:
+            inner = f"slice(split({b}, ''), 1, greatest(length({b}) - 1, 0))"
+            return f"aggregate({inner}, 0, ({d}, {c}) -> {step})"
+
+        return f"(startswith({s}, '{{') AND endswith({s}, '}}') AND {let_sql(brackets, depth)} = 1)"
+
+    collapsed = f"regexp_replace(regexp_replace({text}, {raw(_JSON_STRING)}, '\"\"'), {raw(_SPACE)}, '')"
+    return let_sql(collapsed, body)
+
+
 def json_object_map_sql(text: str) -> str:
     """Parse a JSON object into a map of text values; NULL unless ``text`` is an object.
 
@@ -96,12 +129,15 @@ def json_object_map_sql(text: str) -> str:
     a repeated key keeps its last value.
     """
 
-    def build(m: str) -> str:
-        e = fresh("e")
-        entries = f"filter(map_entries({m}), {e} -> {e}.value IS NOT NULL)"
-        return f"CASE WHEN {m} IS NOT NULL THEN {map_last_wins_sql(entries)} END"
+    def parse(t: str) -> str:
+        def build(m: str) -> str:
+            e = fresh("e")
+            entries = f"filter(map_entries({m}), {e} -> {e}.value IS NOT NULL)"
+            return f"CASE WHEN {m} IS NOT NULL AND {whole_object_sql(t)} THEN {map_last_wins_sql(entries)} END"
+
+        return let_sql(f"from_json({t}, '{TEXT_MAP}')", build)
 
-    return let_sql(f"from_json({text}, '{TEXT_MAP}')", build)
+    return let_sql(text, parse)
 
 
 def json_object_map(text: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from classpulse.functions.maps import whole_object_sql
 from classpulse.functions.timefmt import millis_text_to_timestamp
 from classpulse.operators.barrier import with_columns_once
 
@@ -36,9 +37,8 @@ def bind_json(lines: DataFrame, keys: tuple[str, ...], value_col: str = "value")
     keys and JSON nulls are NULL; a repeated key keeps its last value.
     """
     rec = F.from_json(F.col(value_col), text_struct(keys), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    staged = with_columns_once(lines, {"rec": rec})
-    is_object = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull() & F.ltrim(F.col(value_col)).startswith("{")
-    return staged.withColumn("is_object", is_object)
+    is_object = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull() & F.expr(whole_object_sql(value_col))
+    return with_columns_once(lines, {"rec": rec}).withColumn("is_object", is_object)
 
 
 def typed_int(col: Column) -> Column:
