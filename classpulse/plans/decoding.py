@@ -178,14 +178,15 @@ def decode_access_logs(spark: SparkSession, base_dir: str, day: str | None = Non
 
 
 def decode_access_logs_to_files(spark: SparkSession, base_dir: str, out_dir: str, day: str | None = None) -> int:
-    """The batch decode job end to end: write the day's events as JSON lines, overwriting ``out_dir``.
+    """The batch decode job end to end: write the day's events as JSON lines into ``out_dir``.
 
-    Rejected lines are counted by reason (``decode_reject_report``); returns
-    the number of events written.
+    A re-run replaces what readers of ``out_dir`` see (see
+    ``sources.files.read_latest_lines``).  Rejected lines are counted by
+    reason (``decode_reject_report``); returns the number of events written.
     """
     events = decode_access_logs(spark, base_dir, day)
-    write_json_lines(event_json(events).select("json"), out_dir)
-    return spark.read.text(out_dir).count()
+    path = write_json_lines(event_json(events).select("json"), out_dir)
+    return spark.read.text(path).count()
 
 
 def serialize_events(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:

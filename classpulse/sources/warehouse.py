@@ -1,21 +1,25 @@
-"""Reporting tables on Parquet: daily partitions and versioned snapshots.
+"""Reporting tables on Parquet: daily partitions and versioned snapshots, never rewritten in place.
 
-Plain Parquet has no ``MERGE``, so tables change in one of two ways:
+Plain Parquet has no ``MERGE``, and a job must not delete what it did not
+write in the same run, so every write goes to a new folder and a small log
+table (appended, never rewritten) says which folders are current:
 
-* **daily tables** (``dt`` partitions): a job's rows replace exactly the
-  ``dt`` partitions they touch (dynamic partition overwrite), so re-running a
-  day replaces its rows and never adds to them;
-* **accumulated tables**: each merge writes a new snapshot folder, and a small
-  log table records which snapshot is current and which batches it contains.
-  Merging a batch that the current snapshot already contains returns it
-  unchanged, so additive merges are not applied twice on replay.
+* **daily tables** (``dt`` partitions): a run writes its rows under
+  ``run=<id>/dt=<day>`` and logs (day, run); readers keep, per day, the
+  newest run, so re-running a day replaces its rows and never adds to them;
+* **accumulated tables**: each merge writes a whole new snapshot folder and
+  logs the snapshot with every batch it contains; merging a batch that the
+  current snapshot already contains returns it unchanged, so additive merges
+  are not applied twice on replay.
 
-Every step is a Spark read or write; nothing is listed or removed by hand.
+Superseded folders stay until an operator's retention job removes them.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,58 +27,81 @@ from pyspark.sql import types as T
 
 from classpulse.operators.merge import keyed_merge
 
-LOG_SCHEMA = T.StructType(
+RUN_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.StringType(), False),
+        T.StructField("run", T.StringType(), False),
+        T.StructField("written_at", T.TimestampType(), False),
+    ]
+)
+SNAPSHOT_LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
+        T.StructField("folder", T.StringType(), False),
         T.StructField("batch_id", T.StringType(), False),
     ]
 )
 
 
-def replace_partitions(df: DataFrame, table_dir: str, partition_col: str = "dt") -> None:
-    """Write ``df`` so that it replaces exactly the ``partition_col`` partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
 
 
-def _log_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "_log")
+# ------------------------------------------------------------------ daily tables
 
 
-def _snapshot_dir(table_dir: str, version: int) -> str:
-    return os.path.join(table_dir, f"version={version}")
+def publish_partitions(df: DataFrame, table_dir: str, partition_col: str = "dt") -> str:
+    """Write ``df`` as a new run of the ``partition_col`` partitions it holds; returns the run id."""
+    spark = df.sparkSession
+    run = "r" + uuid.uuid4().hex
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(os.path.join(table_dir, f"run={run}"))
+    parts = [r[0] for r in df.select(F.col(partition_col).cast("string")).distinct().collect()]
+    now = _dt.datetime.now(_dt.timezone.utc)
+    log = spark.createDataFrame([(p if p is not None else "", run, now) for p in parts], RUN_LOG_SCHEMA)
+    log.write.mode("append").parquet(os.path.join(table_dir, "_runs"))
+    return run
 
 
-def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_dir(table_dir))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+def read_partitions(spark: SparkSession, table_dir: str, partition_col: str = "dt") -> DataFrame:
+    """The table as it stands: for every partition value, the rows of its newest run."""
+    log = _read_or_empty(spark, os.path.join(table_dir, "_runs"), RUN_LOG_SCHEMA)
+    current = log.groupBy("part").agg(F.max_by("run", "written_at").alias("_run"))
+    rows = spark.read.option("basePath", table_dir).parquet(os.path.join(table_dir, "run=*"))
+    keyed = rows.withColumn("_part", F.coalesce(F.col(partition_col).cast("string"), F.lit("")))
+    cond = (F.col("_part") == F.col("part")) & (F.col("run") == F.col("_run"))
+    return keyed.join(current, cond, "left_semi").drop("_part", "run")
+
+
+# ----------------------------------------------------------- accumulated tables
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    return read_log(spark, table_dir).agg(F.max("version")).first()[0]
+def _snapshot_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _read_or_empty(spark, os.path.join(table_dir, "_snapshots"), SNAPSHOT_LOG_SCHEMA)
+
+
+def _current(spark: SparkSession, table_dir: str):
+    log = _snapshot_log(spark, table_dir)
+    version = log.agg(F.max("version")).first()[0]
+    if version is None:
+        return None, None, set()
+    rows = log.where(F.col("version") == version).collect()
+    return version, rows[0].folder, {r.batch_id for r in rows}
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current snapshot, or None for a table without one."""
-    version = current_version(spark, table_dir)
-    return None if version is None else spark.read.parquet(_snapshot_dir(table_dir, version))
+    _, folder, _ = _current(spark, table_dir)
+    return None if folder is None else spark.read.parquet(os.path.join(table_dir, folder))
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
     """Batches contained in the current snapshot (a small set: one id per merged day)."""
-    version = current_version(spark, table_dir)
-    if version is None:
-        return set()
-    log = read_log(spark, table_dir).where(F.col("version") == version)
-    return {r.batch_id for r in log.select("batch_id").collect()}
+    return _current(spark, table_dir)[2]
 
 
 def merge_batch(
@@ -88,18 +115,18 @@ def merge_batch(
     """Merge ``changes`` into the table as batch ``batch_id``, once.
 
     A batch the current snapshot already contains is skipped.  Otherwise the
-    merged table is written as a new snapshot, then the log gains the new
-    version with every batch it contains; readers switch only once the log
-    row exists, so a failure mid-write leaves the previous snapshot current.
+    merged table is written to a new snapshot folder, then the log gains the
+    new version with every batch it contains; readers switch only once the
+    log rows exist, so a failure mid-write leaves the previous snapshot current.
     """
-    version = current_version(spark, table_dir)
-    done = applied_batches(spark, table_dir)
+    version, folder, done = _current(spark, table_dir)
     if batch_id in done:
-        return read_current(spark, table_dir)
-    current = None if version is None else spark.read.parquet(_snapshot_dir(table_dir, version))
+        return spark.read.parquet(os.path.join(table_dir, folder))
+    current = None if folder is None else spark.read.parquet(os.path.join(table_dir, folder))
     merged = changes if current is None else keyed_merge(current, changes.select(*current.columns), keys, policies)
+    new_folder = f"snapshot={uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(os.path.join(table_dir, new_folder))
     new_version = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(_snapshot_dir(table_dir, new_version))
-    rows = [(new_version, b) for b in sorted(done | {batch_id})]
-    spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(_log_dir(table_dir))
-    return spark.read.parquet(_snapshot_dir(table_dir, new_version))
+    rows = [(new_version, new_folder, b) for b in sorted(done | {batch_id})]
+    spark.createDataFrame(rows, SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(os.path.join(table_dir, "_snapshots"))
+    return spark.read.parquet(os.path.join(table_dir, new_folder))

@@ -18,7 +18,8 @@ than any other.  Values are keyed by their SHA-256 so state stays small.
 In the stream, each micro-batch is decided against a state table holding
 the last copy time per (value, bucket) for the newest two buckets: memory is
 bounded by the 48-hour window.  State and output of batch N are written to
-their own folders, so a replayed batch overwrites its earlier attempt.
+a new attempt folder each time, so a replayed batch adds an identical copy
+that readers collapse by key; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 
 from classpulse.plans.common import scratch_dir
 from classpulse.sources.tables import table_path
-from classpulse.streaming.sources import parquet_file_stream, run_available
+from classpulse.streaming.sources import batch_attempt_dir, parquet_file_stream, run_available
 
 WINDOW_SECONDS = 48 * 3600
 MESSAGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_time", "value"]
@@ -102,15 +103,17 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
 
 def write_dedupe_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str) -> None:
     spark = batch.sparkSession
-    # Every batch writes its state before the batch commits, so batch N - 1's state exists.
+    # Every batch writes its state before the batch commits, so batch N - 1's state exists;
+    # attempts of one batch hold the same rows, so their union collapses by key.
     if batch_id > 0:
-        state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_dir, f"batch={batch_id - 1}"))
+        prev = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_dir, f"batch={batch_id - 1}", "*"))
+        state = prev.groupBy("key", "bucket").agg(F.max("last_micros").alias("last_micros"))
     else:
         state = spark.createDataFrame([], STATE_SCHEMA)
     summary = bucket_summary(batch).persist()
     try:
-        keep_first_copies(summary, state).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
-        next_state(summary, state).write.mode("overwrite").parquet(os.path.join(state_dir, f"batch={batch_id}"))
+        keep_first_copies(summary, state).write.parquet(batch_attempt_dir(out_dir, batch_id))
+        next_state(summary, state).write.parquet(batch_attempt_dir(state_dir, batch_id))
     finally:
         summary.unpersist()
 
@@ -124,4 +127,5 @@ def dedupe_replayed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         lambda b, i: write_dedupe_batch(b, i, out_dir, state_dir)
     ).option("checkpointLocation", os.path.join(work, "checkpoint"))
     run_available(writer)
-    return spark.read.parquet(out_dir).select(*MESSAGE_COLUMNS)
+    kept = spark.read.parquet(out_dir).select(*MESSAGE_COLUMNS)
+    return kept.dropDuplicates(["kafka_partition", "kafka_offset"])

@@ -5,10 +5,9 @@ line, so exact repeats and replays write the same document again instead of
 adding one.  The index day is the processing date (an injected clock, never
 the machine's) or, with ``by_event_date``, the UTC date of ``nginx_time``.
 
-Without a search-engine connector the index is a folder of Parquet files
-partitioned by ``index_name``; every micro-batch overwrites its own batch
-folder, so a replayed batch replaces what it wrote, and readers take one row
-per (index_name, doc_id).
+Without a search-engine connector the index is a folder of Parquet files,
+one folder per micro-batch attempt; readers take one document per
+(index_name, doc_id), so a replayed batch or a repeated line changes nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from classpulse.functions.timefmt import millis_text_to_timestamp, utc_date
 from classpulse.operators.facts import bind_json
 from classpulse.plans.common import scratch_dir
 from classpulse.sources.tables import table_path
-from classpulse.streaming.sources import parquet_file_stream, run_available
+from classpulse.streaming.sources import batch_attempt_dir, parquet_file_stream, run_available
 
 INDEX_PREFIX = "beacon-"
 INDEX_DAY_PATTERN = "yyyy.MM.dd"
@@ -49,9 +48,9 @@ def write_index_batch(batch: DataFrame, batch_id: int, index_dir: str, reject_di
     batch.persist()
     try:
         docs = batch.where("is_object").drop("is_object").dropDuplicates(["index_name", "doc_id"])
-        docs.write.mode("overwrite").parquet(os.path.join(index_dir, f"batch={batch_id}"))
+        docs.write.parquet(batch_attempt_dir(index_dir, batch_id))
         rejects = batch.where(~F.col("is_object")).select(F.col("source").alias("value"))
-        rejects.write.mode("overwrite").parquet(os.path.join(reject_dir, f"batch={batch_id}"))
+        rejects.write.parquet(batch_attempt_dir(reject_dir, batch_id))
     finally:
         batch.unpersist()
 

@@ -8,8 +8,8 @@ listening time stay exact.  Late rows update their day whenever they arrive;
 no watermark drops them.
 
 Each micro-batch emits the groups it changed (update mode).  The output table
-is an append log of group versions written per batch (a replayed batch
-overwrites its own folder); readers take each group's newest version.
+is an append log of group versions written per batch attempt (a replayed
+batch writes the same rows again); readers take each group's newest version.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from classpulse.operators.facts import typed_facts
 from classpulse.operators.metrics import DAILY_INSTITUTION_COLUMNS, _action, _count_if, is_publisher, is_viewer
 from classpulse.plans.common import metric_settings, scratch_dir
 from classpulse.sources.tables import read_table, table_path
-from classpulse.streaming.sources import parquet_file_stream, run_available
+from classpulse.streaming.sources import batch_attempt_dir, parquet_file_stream, run_available
 
 GROUP_KEYS = ["id", "platform", "play_type", "dt"]
 # Relative standard deviation of the distinct-count sketches.
@@ -60,12 +60,12 @@ def with_institution(rows: DataFrame, institutions: DataFrame) -> DataFrame:
 
 def write_update_batch(batch: DataFrame, batch_id: int, institutions: DataFrame, out_dir: str) -> None:
     rows = with_institution(batch, institutions).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+    rows.write.parquet(batch_attempt_dir(out_dir, batch_id))
 
 
 def read_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each group's newest version from the update log."""
-    log = spark.read.parquet(out_dir)
+    log = spark.read.parquet(out_dir).select(*DAILY_INSTITUTION_COLUMNS, "batch_id")
     latest = log.groupBy(*GROUP_KEYS).agg(F.max_by(F.struct(*[c for c in DAILY_INSTITUTION_COLUMNS if c not in GROUP_KEYS]), "batch_id").alias("r"))
     return latest.select(*GROUP_KEYS, "r.*").select(*DAILY_INSTITUTION_COLUMNS)
 

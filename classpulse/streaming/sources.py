@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,16 @@ def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.5, timeout_se
     query.stop()
 
 
+def batch_attempt_dir(root: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``.
+
+    A batch replayed after a failure writes a second attempt next to the
+    first instead of replacing it; both hold the same rows, and readers
+    collapse them by key.
+    """
+    return os.path.join(root, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+
+
 def run_available(writer) -> StreamingQuery:
     """Start a configured ``DataStreamWriter`` that drains what is available and stops."""
     query = writer.trigger(availableNow=True).start()

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from classpulse.plans import metrics, publish
+from classpulse.sources.warehouse import read_partitions
 from tests.compare import rows_counter
 
 
@@ -13,7 +14,7 @@ def test_rerun_day_replaces_partition(spark, tiny_dir):
     publish.publish_institution_day(spark, tiny_dir, table)
     publish.publish_institution_day(spark, tiny_dir, table, "2024-03-10")
     publish.publish_institution_day(spark, tiny_dir, table, "2024-03-10")
-    stored = spark.read.parquet(table)
+    stored = read_partitions(spark, table)
     expected = metrics.institution_detail_day(spark, tiny_dir)
     assert rows_counter(stored.select(*expected.columns).collect()) == rows_counter(expected.collect())
 
