@@ -81,3 +81,39 @@ def test_institution_day_by_event_date_keeps_plays(spark, sf_dir):
     by_landing = metrics.institution_detail_day(spark, sf_dir).agg(F.sum("lesson_num")).first()[0]
     by_event = metrics.institution_day_by_event_date(spark, sf_dir).agg(F.sum("lesson_num")).first()[0]
     assert by_landing == by_event
+
+
+def test_dedupe_stream_carries_state_across_batches(spark):
+    import os
+    import tempfile
+    import time
+
+    from classpulse.streaming.dedupe import write_dedupe_batch
+    from classpulse.streaming.sources import run_available
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 4, tzinfo=UTC)
+    msgs = []
+    for off in range(300):
+        t = base + dt.timedelta(minutes=rnd.randint(0, 60 * 24 * 8))
+        msgs.append(("beacon-raw", rnd.randint(0, 2), off, t, f"line-{rnd.randint(0, 20)}"))
+    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_time timestamp, value string"
+    cut = base + dt.timedelta(days=4)
+    work = tempfile.mkdtemp(prefix="dedupe-stream-")
+    inbox = os.path.join(work, "inbox")
+    early = spark.createDataFrame([m for m in msgs if m[3] < cut], schema)
+    late = spark.createDataFrame([m for m in msgs if m[3] >= cut], schema)
+    # One file per side, so the two micro-batches arrive in broker-time order.
+    early.coalesce(1).write.parquet(os.path.join(inbox, "a"))
+    time.sleep(1.1)
+    late.coalesce(1).write.parquet(os.path.join(inbox, "b"))
+    out, state = os.path.join(work, "kept"), os.path.join(work, "state")
+    stream = spark.readStream.schema(early.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
+    writer = stream.writeStream.foreachBatch(lambda b, i: write_dedupe_batch(b, i, out, state)).option(
+        "checkpointLocation", os.path.join(work, "ckpt")
+    )
+    run_available(writer)
+    kept = spark.read.parquet(out).select("topic", "kafka_partition", "kafka_offset", "kafka_time", "value")
+    got = sorted((r.topic, r.kafka_partition, r.kafka_offset, r.kafka_time.astimezone(UTC), r.value)
+                 for r in kept.dropDuplicates(["kafka_partition", "kafka_offset"]).collect())
+    assert got == brute_force_dedupe(msgs)
