@@ -212,6 +212,19 @@ def lesson_day_rows(facts_day: DataFrame, lessons: DataFrame, s: MetricSettings)
     return with_lesson_columns(rows.drop("dt"), lessons).select(*LESSON_SUMMARY_COLUMNS)
 
 
+def viewers_per_minute(facts: DataFrame, s: MetricSettings) -> DataFrame:
+    """Per (institution, stream, UTC minute): distinct viewers sending a heartbeat, and heartbeats.
+
+    The live audience curve of a lesson.  A hot lecture's minute is a single
+    group, but the distinct count aggregates (group, viewer) pairs map-side first.
+    """
+    beats = facts.where(is_viewer(s) & (F.col("uid") != "-") & _action("heartbeat"))
+    minute = F.date_trunc("minute", F.col("event_time")).alias("minute")
+    return beats.groupBy("institution_id", "stream_id", minute).agg(
+        F.count_distinct("uid").alias("viewers"), F.count(F.lit(1)).alias("heartbeats")
+    )
+
+
 # -------------------------------------------------------------------- students
 
 

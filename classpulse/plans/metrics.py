@@ -37,6 +37,11 @@ def institution_day_by_event_date(spark: SparkSession, base_dir: str, zone: str
     return m.institution_day(f, read_table(spark, base_dir, "institution_dim"), metric_settings(), day_col="event_dt")
 
 
+def lesson_viewers_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live audience curve: distinct viewers and heartbeats per lesson stream and minute."""
+    return m.viewers_per_minute(facts(spark, base_dir), metric_settings())
+
+
 def lesson_detail_summary(spark: SparkSession, base_dir: str, until: str | None = None, expire: bool = True) -> DataFrame:
     """The lesson summary after every landing day (up to ``until``), missed lessons expired."""
     last = last_landing_day(spark, base_dir, until) if expire else None
