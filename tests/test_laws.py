@@ -46,3 +46,18 @@ def test_stream_decoder_equals_batch_decoder_on_shared_columns(spark, tiny_dir):
     assert rows_counter(streamed.select(*cols).collect()) == rows_counter(batch.select(*cols).collect())
     allow_listed = decode_events(messages, code_maps, decode_settings(spark), keep=("kafka_partition", "kafka_offset"))
     assert allow_listed.count() == streamed.where(F.col("institution_id").isin(1, 2, 4)).count()
+
+
+def test_summary_merges_equal_running_one_more_day(spark, sf_dir):
+    from classpulse.plans import merges, metrics
+
+    student = merges.accumulate_student_summary(spark, sf_dir, "2024-03-11")
+    want = metrics.student_detail_summary(spark, sf_dir, until="2024-03-11").select(*student.columns)
+    assert rows_counter(student.collect()) == rows_counter(want.collect())
+
+    teacher = merges.upsert_teacher_summary(spark, sf_dir, "2024-03-11")
+    want = metrics.teacher_detail_summary(spark, sf_dir, until="2024-03-11").select(*teacher.columns)
+    assert rows_counter(teacher.collect()) == rows_counter(want.collect())
+
+    day_rows = merges.upsert_student_day(spark, sf_dir)
+    assert rows_counter(day_rows.collect()) == rows_counter(metrics.student_action_day(spark, sf_dir).collect())
