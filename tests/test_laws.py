@@ -61,3 +61,33 @@ def test_summary_merges_equal_running_one_more_day(spark, sf_dir):
 
     day_rows = merges.upsert_student_day(spark, sf_dir)
     assert rows_counter(day_rows.collect()) == rows_counter(metrics.student_action_day(spark, sf_dir).collect())
+
+
+def test_expiry_and_replacement_laws(spark, sf_dir):
+    from classpulse.functions.timefmt import SENTINEL_TS
+    from classpulse.operators import merge as mg
+    from classpulse.operators import metrics as m
+    from classpulse.plans import merges, metrics
+
+    early = merges.expire_missed_lessons(spark, sf_dir, "2024-03-08")
+    late = merges.expire_missed_lessons(spark, sf_dir, "2024-03-14")
+    assert early.count() == late.count()
+    key = m.LESSON_KEYS
+    missed_early = {tuple(r[k] for k in key) for r in early.where("status = 4").collect()}
+    missed_late = {tuple(r[k] for k in key) for r in late.where("status = 4").collect()}
+    assert missed_early <= missed_late
+    summary = metrics.lesson_detail_summary(spark, sf_dir, expire=False)
+    once = mg.expire_missed_lessons(summary, "2024-03-12", SENTINEL_TS)
+    twice = mg.expire_missed_lessons(once, "2024-03-12", SENTINEL_TS)
+    assert rows_counter(once.collect()) == rows_counter(twice.collect())
+
+    replaced = merges.replace_lesson_dim(spark, sf_dir)
+    lessons = read_table(spark, sf_dir, "lesson_dim")
+    changes = m.latest_lessons(lessons.where(F.col("begin_time") >= F.lit("2024-03-09").cast("timestamp")))
+    again = mg.replace_rows(replaced, changes.select(*replaced.columns), merges.LESSON_DIM_KEYS)
+    assert rows_counter(again.collect()) == rows_counter(replaced.collect())
+
+    merged = merges.upsert_institution_day(spark, sf_dir)
+    changes = metrics.institution_detail_day(spark, sf_dir).where(F.col("dt") >= F.lit("2024-03-10").cast("date"))
+    again = mg.keyed_merge(merged, changes, merges.INSTITUTION_DAY_KEYS)
+    assert rows_counter(again.collect()) == rows_counter(merged.collect())
