@@ -91,3 +91,19 @@ def test_expiry_and_replacement_laws(spark, sf_dir):
     changes = metrics.institution_detail_day(spark, sf_dir).where(F.col("dt") >= F.lit("2024-03-10").cast("date"))
     again = mg.keyed_merge(merged, changes, merges.INSTITUTION_DAY_KEYS)
     assert rows_counter(again.collect()) == rows_counter(merged.collect())
+
+
+def test_metrics_from_logs_equal_metrics_from_decoded_json(spark, sf_dir):
+    from classpulse.operators import metrics as m
+    from classpulse.operators.events import event_json
+    from classpulse.operators.facts import typed_facts
+    from classpulse.plans import metrics
+    from classpulse.plans.common import metric_settings
+
+    day = "2024-03-10"
+    decoded = event_json(decoding.decode_access_logs(spark, sf_dir, day)).select(
+        F.lit(day).cast("date").alias("dt"), F.col("json").alias("value")
+    )
+    via_json = m.institution_day(typed_facts(decoded), read_table(spark, sf_dir, "institution_dim"), metric_settings())
+    direct = metrics.institution_day_from_logs(spark, sf_dir, day)
+    assert rows_counter(direct.collect()) == rows_counter(via_json.select(*direct.columns).collect())
