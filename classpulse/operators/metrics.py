@@ -133,7 +133,10 @@ def lesson_day(facts: DataFrame, s: MetricSettings) -> DataFrame:
         F.max(F.when(pub & _action("stoppublish"), F.col("event_time"))).alias("_end"),
     )
     # Spread begin/end over the (day, institution, stream): a window over the
-    # aggregated rows, at most one per platform and play type.
+    # aggregated rows, at most one per platform and play type.  Partitioning
+    # them once by (institution, stream) serves this window and the later
+    # per-lesson fold and lesson join, so those add no shuffle of their own.
+    per_key = per_key.repartition("institution_id", "stream_id")
     w = Window.partitionBy("dt", "institution_id", "stream_id")
     out = per_key.withColumns({"real_begin_time": F.min("_begin").over(w), "real_end_time": F.max("_end").over(w)})
     status = (
