@@ -148,6 +148,19 @@ def predict_languages(docs: DataFrame, model: LanguageFilter | None) -> DataFram
     return ids_and_texts(docs).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageFilter | None, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose language can be told; others have no letters or no text."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
+
+    def run(batches):
+        for b in batches:
+            texts = b.column(place).to_pylist()
+            langs = [x for a, z in _blocks(texts) for x in (shared.value.predict(texts[a:z])[0] if shared.value else [UNKNOWN] * (z - a))]
+            yield b.filter(pa.array([x != UNKNOWN for x in langs], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the third of documents that the language filter never learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
