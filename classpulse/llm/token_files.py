@@ -48,11 +48,14 @@ def pack_blocks(ids: np.ndarray, percentile: float = 90.0) -> tuple[bytes, np.nd
     out = np.zeros(starts[-1], np.uint8)
     out[starts[:-1, None] + np.arange(4)] = base.astype("<u4").view(np.uint8).reshape(n, 4)
     out[starts[:-1] + 4], out[starts[:-1] + 5] = width, outliers
-    for w in np.unique(width):
+    for w in np.unique(width).tolist():
         at = np.flatnonzero(width == w)
         if w:
-            bits = np.unpackbits(rest[at].astype("<u4").view(np.uint8).reshape(len(at), BLOCK, 4), axis=2, bitorder="little")
-            packed = np.packbits(bits[:, :, :w].reshape(len(at), -1), axis=1, bitorder="little")
+            packed = np.ascontiguousarray(rest[at].astype("<u4").view(np.uint8).reshape(len(at), BLOCK, 4)[:, :, : -(-w // 8)])
+            if w % 8:
+                bits = np.unpackbits(packed, axis=2, bitorder="little")
+                packed = np.packbits(bits[:, :, :w].reshape(len(at), -1), axis=1, bitorder="little")
+            packed = packed.reshape(len(at), -1)
             out[starts[at, None] + 6 + np.arange(w * BLOCK // 8)] = packed
     row, place = np.nonzero(high)
     nth = np.arange(len(row)) - np.concatenate(([0], np.cumsum(outliers)))[row]
@@ -70,13 +73,17 @@ def unpack_blocks(data: bytes, starts: np.ndarray, count: int) -> np.ndarray:
     base = np.ascontiguousarray(raw[starts[:, None] + np.arange(4)]).view("<u4").ravel()
     width, outliers = raw[starts + 4].astype(np.int64), raw[starts + 5].astype(np.int64)
     rest = np.zeros((len(starts), BLOCK), np.uint32)
-    for w in np.unique(width):
+    for w in np.unique(width).tolist():
         at = np.flatnonzero(width == w)
         if w:
             packed = raw[starts[at, None] + 6 + np.arange(w * BLOCK // 8)]
-            bits = np.zeros((len(at), BLOCK, 32), np.uint8)
-            bits[:, :, :w] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(at), BLOCK, w)
-            rest[at] = np.packbits(bits, axis=2, bitorder="little").view("<u4").reshape(len(at), BLOCK)
+            if w % 8:
+                bits = np.zeros((len(at), BLOCK, -(-w // 8) * 8), np.uint8)
+                bits[:, :, :w] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(at), BLOCK, w)
+                packed = np.packbits(bits, axis=2, bitorder="little")
+            whole = np.zeros((len(at), BLOCK, 4), np.uint8)
+            whole[:, :, : -(-w // 8)] = packed.reshape(len(at), BLOCK, -1)
+            rest[at] = whole.view("<u4").reshape(len(at), BLOCK)
     row = np.repeat(np.arange(len(starts)), outliers)
     nth = np.arange(len(row)) - np.concatenate(([0], np.cumsum(outliers)))[row]
     lists = starts[row] + 6 + width[row] * (BLOCK // 8)
