@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from classpulse.llm.common import ids_and_texts, read_documents
+from classpulse.llm.common import ids_and_texts, read_documents, written
 from classpulse.operators.barrier import with_columns_once
 
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
+GROUP_BITS = 8  # neighbouring texts meet in groups of at most 2^8 documents
 ID_BITS = 16  # ids ordered together: at most 2^16, as they are distinct
 
 
@@ -88,26 +89,44 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     edited_fingerprint, near_edited, near_next and the fingerprint's word
     positions.  NULL texts are empty.  Documents without an id have no next one:
     nothing takes the place of what is cut.
+
+    Texts move once, to groups of ids that share their upper bits.  Neighbours
+    meet inside a group; only a group's lowest document needs another group's
+    highest, which is joined by group.
     """
-    texts = ids_and_texts(docs).withColumn("text", F.coalesce("text", F.lit("")))
-    texts = winnow(texts.withColumn("n_chars", F.length("text").cast("long")), "text", "chosen")
-    askers = with_next_lower(docs).join(
-        docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.floor(F.coalesce(F.length(docs["text"]), F.lit(0)) / 3).cast("int").alias("room")), "doc_id"
-    )
-    given = texts.join(askers.select(F.col("doc_id").alias("asker"), F.col("next_id").alias("doc_id"), "room"), "doc_id")
-    given = given.select(F.col("asker").alias("doc_id"), F.expr("left(text, room)").alias("given"), hashes("chosen").alias("next_hashes"))
-    both = texts.join(given, "doc_id", "left")
-    edited = F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 3) as int))"), F.coalesce("given", F.lit("")))
-    both = with_columns_once(both, {"edited": edited, "own_hashes": hashes("chosen")}).drop("text", "given")
-    both = winnow(both, "edited", "edited_chosen")
-    both = with_columns_once(both, {"edited_sha256": F.sha2("edited", 256), "edited_hashes": hashes("edited_chosen")})
-    return both.select(
+    texts = ids_and_texts(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    numbered = texts.where("doc_id is not null").withColumn("grp", F.shiftright("doc_id", GROUP_BITS)).repartition("grp")
+    down = Window.partitionBy("grp").orderBy(F.desc("doc_id"))
+    highest = texts.where("doc_id is not null").groupBy(F.shiftright("doc_id", GROUP_BITS).alias("grp")).agg(F.max("doc_id").alias("doc_id"))
+    below = with_next_lower(highest.select(F.col("grp").alias("doc_id"))).select(F.col("doc_id").alias("asking"), F.col("next_id").alias("grp"))
+    top = numbered.withColumn("nth", F.row_number().over(down)).where("nth = 1").select("grp", "text")
+    top = winnow(top.join(below, "grp"), "text", "top_chosen")
+    top = top.select(F.col("asking").alias("grp"), F.col("text").alias("top_text"), hashes("top_chosen").alias("top_hashes"))
+
+    both = numbered.withColumn("next_text", F.lead("text").over(down)).join(written(top, "group-tops"), "grp")
+    both = both.withColumn("next_text", F.coalesce("next_text", "top_text")).drop("top_text")
+    alone = texts.where("doc_id is null").select("doc_id", "text", F.lit("").alias("next_text"))
+    both = _fingerprints(both)
+    both = both.withColumn("next_hashes", F.coalesce(F.lead("own_hashes").over(down), "top_hashes")).drop("top_hashes", "grp")
+    alone = _fingerprints(alone).withColumn("next_hashes", F.lit(None).cast("array<int>"))
+    return both.unionByName(alone).select(
         "doc_id", "n_chars", "edited_sha256", as_text("own_hashes").alias("fingerprint"), as_text("edited_hashes").alias("edited_fingerprint"),
         likeness("own_hashes", "edited_hashes").alias("near_edited"),
-        F.coalesce(likeness("own_hashes", "next_hashes"), F.lit(0.0)).alias("near_next"), positions("chosen").alias("positions"),
+        F.coalesce(likeness("own_hashes", "next_hashes"), F.lit(0.0)).alias("near_next"), "positions",
     )
 
 
+def _fingerprints(df: DataFrame) -> DataFrame:
+    """Replace text and next_text by the fingerprints of the text and of its edited copy."""
+    df = df.withColumn("n_chars", F.length("text").cast("long"))
+    room = "cast(floor(n_chars / 3) as int)"
+    df = with_columns_once(df, {"edited": F.expr(f"concat(left(text, cast(n_chars as int) - {room}), left(next_text, {room}))")})
+    df = winnow(df.drop("next_text"), "text", "chosen").drop("text")
+    df = with_columns_once(df, {"own_hashes": hashes("chosen"), "positions": positions("chosen"), "edited_sha256": F.sha2("edited", 256)}).drop("chosen")
+    df = winnow(df, "edited", "edited_chosen").drop("edited")
+    return with_columns_once(df, {"edited_hashes": hashes("edited_chosen")}).drop("edited_chosen")
+
+
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of the documents table and of edited copies."""
     return fingerprint_edits(read_documents(spark, base_dir))
