@@ -94,13 +94,14 @@ _SPACE = r"\s"
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def whole_object_sql(text: str) -> str:
-    """True when ``text`` is one JSON object with nothing but white space after it.
+def whole_object_sql(text: str, brackets_of: str = "{}") -> str:
+    """True when ``text`` is one JSON object (or array, for "[]") with nothing but white space after it.
 
-    Spark's JSON readers accept a leading object and ignore what follows it.
-    With string literals collapsed, the text must end in '}' and its brackets
-    must close the first '{' only at the very end.
+    Spark's JSON readers accept a leading value and ignore what follows it.
+    With string literals collapsed, the text must end in the closing bracket,
+    and the first bracket must be closed only at the very end.
     """
+    first, last = brackets_of
 
     def body(s: str) -> str:
         brackets = f"regexp_replace({s}, {raw(_NOT_BRACKET)}, '')"
@@ -115,7 +116,7 @@ def whole_object_sql(text: str) -> str:
             inner = f"slice(split({b}, ''), 1, greatest(length({b}) - 1, 0))"
             return f"aggregate({inner}, 0, ({d}, {c}) -> {step})"
 
-        return f"(startswith({s}, '{{') AND endswith({s}, '}}') AND {let_sql(brackets, depth)} = 1)"
+        return f"(startswith({s}, '{first}') AND endswith({s}, '{last}') AND {let_sql(brackets, depth)} = 1)"
 
     collapsed = f"regexp_replace(regexp_replace({text}, {raw(_JSON_STRING)}, '\"\"'), {raw(_SPACE)}, '')"
     return let_sql(collapsed, body)
@@ -125,17 +126,18 @@ def json_object_map_sql(text: str) -> str:
     """Parse a JSON object into a map of text values; NULL unless ``text`` is an object.
 
     String values are kept as they are, numbers and booleans as their JSON
-    text, objects and arrays as compact JSON text.  JSON nulls are left out and
-    a repeated key keeps its last value.
+    text, objects and arrays as compact JSON text.  A repeated key keeps its last
+    value; keys whose last value is null are left out.
     """
 
     def parse(t: str) -> str:
         def build(m: str) -> str:
             e = fresh("e")
-            entries = f"filter(map_entries({m}), {e} -> {e}.value IS NOT NULL)"
-            return f"CASE WHEN {m} IS NOT NULL AND {whole_object_sql(t)} THEN {map_last_wins_sql(entries)} END"
+            last = last_wins_entries_sql(f"map_entries({m})")
+            entries = f"filter({last}, {e} -> {e}.value IS NOT NULL)"
+            return f"CASE WHEN {m} IS NOT NULL AND {whole_object_sql(t)} THEN map_from_entries({entries}) END"
 
-        return let_sql(f"from_json({t}, '{TEXT_MAP}')", build)
+        return let_sql(f"from_json({t}, '{TEXT_MAP}', map('allowSingleQuotes', 'false'))", build)
 
     return let_sql(text, parse)
 

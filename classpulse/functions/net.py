@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from classpulse.functions.text import fresh, let_sql, raw
 
 _DOT = r"\."
-_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
 # URL schemes whose path names a media stream.
 STREAM_URL_SCHEMES = ("http", "https", "rtmp", "rtmps", "ftp", "file")
 _STREAM_URL = r"(?i)^(?:%s)://[^/?#]*([^?#]*)" % "|".join(STREAM_URL_SCHEMES)

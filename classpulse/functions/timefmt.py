@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Web-server log time: day/English month/year:24-hour clock and a numeric offset.
@@ -13,14 +13,12 @@ LOG_TIME_PATTERN = "dd/MMM/yyyy:HH:mm:ss Z"
 ISO_MILLIS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 # Epoch-millisecond sentinel for a missing or unreadable time.
 MISSING_TIME_MS = 1000
+# Epoch milliseconds of the first and last instant that dates can show: years 1 to 9999.
+FIRST_MS, LAST_MS = -62135596800000, 253402300799999
 # Sentinel timestamp for a missing begin or registration time: 1970-01-01 00:00:01 UTC.
 SENTINEL_TS = _dt.datetime(1970, 1, 1, 0, 0, 1, tzinfo=_dt.timezone.utc)
 
 
-def session_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone")
-
-
 def parse_log_time(text: Column) -> Column:
     """``12/Mar/2024:18:59:44 +0800`` -> timestamp; NULL when it does not parse."""
     return F.try_to_timestamp(text, F.lit(LOG_TIME_PATTERN))
@@ -32,9 +30,9 @@ def log_time_millis(text: Column) -> Column:
 
 
 def millis_text_to_timestamp(text: Column) -> Column:
-    """Epoch-millisecond text -> timestamp; missing or non-numeric gives 1000 ms."""
-    ms = F.coalesce(text.try_cast("bigint"), F.lit(MISSING_TIME_MS).cast("bigint"))
-    return F.timestamp_millis(ms)
+    """Epoch-millisecond text -> timestamp; missing, non-numeric or outside years 1 to 9999 gives 1000 ms."""
+    ms = text.try_cast("bigint")
+    return F.timestamp_millis(F.when(ms.between(FIRST_MS, LAST_MS), ms).otherwise(F.lit(MISSING_TIME_MS).cast("bigint")))
 
 
 def utc_date(ts: Column) -> Column:
@@ -42,25 +40,34 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(ts) / 86400000).cast("int"))
 
 
-def wall_clock(ts: Column, zone: str, spark: SparkSession) -> Column:
+def utc_clock(ts: Column) -> Column:
+    """Timestamp -> UTC wall-clock time (as TIMESTAMP_NTZ), counted from the epoch so that no session zone plays a part."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def wall_clock(ts: Column, zone: str) -> Column:
     """Timestamp -> local wall-clock time in ``zone`` (as TIMESTAMP_NTZ)."""
-    return F.convert_timezone(F.lit(session_zone(spark)), F.lit(zone), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock(ts))
 
 
-def local_date(ts: Column, zone: str, spark: SparkSession) -> Column:
+def local_date(ts: Column, zone: str) -> Column:
     """Calendar date of an instant in ``zone``."""
-    return F.to_date(wall_clock(ts, zone, spark))
+    return F.to_date(wall_clock(ts, zone))
 
 
-def iso_millis_text(ts: Column, zone: str, spark: SparkSession) -> Column:
+def iso_millis_text(ts: Column, zone: str) -> Column:
     """Instant -> ``yyyy-MM-dd'T'HH:mm:ss.SSS+hhmm`` in ``zone``."""
-    local = wall_clock(ts, zone, spark)
-    utc = wall_clock(ts, "UTC", spark)
-    offset_min = ((F.unix_millis(local.cast("timestamp")) - F.unix_millis(utc.cast("timestamp"))) / 60000).cast("int")
-    sign = F.when(offset_min < 0, F.lit("-")).otherwise(F.lit("+"))
-    a = F.abs(offset_min)
-    offset = F.concat(sign, F.lpad((a / 60).cast("int").cast("string"), 2, "0"), F.lpad((a % 60).cast("string"), 2, "0"))
-    return F.concat(F.date_format(local, ISO_MILLIS_PATTERN), offset)
+    local = wall_clock(ts, zone)
+    ahead = local - utc_clock(ts)
+    minutes = F.extract(F.lit("DAY"), ahead) * 1440 + F.extract(F.lit("HOUR"), ahead) * 60 + F.extract(F.lit("MINUTE"), ahead)
+    a = F.abs(minutes).cast("int")
+    offset = F.concat(
+        F.when(minutes < 0, "-").otherwise("+"),
+        F.lpad(F.floor(a / 60).cast("string"), 2, "0"), F.lpad((a % 60).cast("string"), 2, "0"),
+    )
+    clock = F.regexp_replace(F.substring(local.cast("string"), 1, 19), " ", "T")
+    return F.concat(clock, F.lit("."), F.lpad(F.pmod(F.unix_millis(ts), F.lit(1000)).cast("string"), 3, "0"), offset)
 
 
 def day_key(base: _dt.date | str, offset_days: int, pattern: str) -> Column:

@@ -91,7 +91,7 @@ def decode_events(
 
 def with_es_time(events: DataFrame, spark: SparkSession, zone: str = "UTC") -> DataFrame:
     """Add ``es_time``: the event time as ``yyyy-MM-dd'T'HH:mm:ss.SSS+hhmm`` text."""
-    return events.withColumn("es_time", iso_millis_text(F.col("event_time"), zone, spark))
+    return events.withColumn("es_time", iso_millis_text(F.col("event_time"), zone))
 
 
 def event_json(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

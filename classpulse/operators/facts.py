@@ -36,7 +36,7 @@ def bind_json(lines: DataFrame, keys: tuple[str, ...], value_col: str = "value")
     Values keep their JSON text (numbers as written, objects compact); absent
     keys and JSON nulls are NULL; a repeated key keeps its last value.
     """
-    rec = F.from_json(F.col(value_col), text_struct(keys), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    rec = F.from_json(F.col(value_col), text_struct(keys), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     is_object = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull() & F.expr(whole_object_sql(value_col))
     return with_columns_once(lines, {"rec": rec}).withColumn("is_object", is_object)
 

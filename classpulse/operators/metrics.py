@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from classpulse.functions.timefmt import SENTINEL_TS
+from classpulse.functions.timefmt import MISSING_TIME_MS, SENTINEL_TS
 from classpulse.settings import MetricSettings
 
 DAILY_INSTITUTION_COLUMNS = [
@@ -376,9 +376,10 @@ TEACHER_METRICS = [
 def teacher_action_day(facts: DataFrame, lessons: DataFrame, profiles: DataFrame, s: MetricSettings) -> DataFrame:
     """Per (teacher, institution, day): lessons taught, teaching time and the audience of their lessons.
 
-    Teaching time sums whole seconds from each ``startpublish`` to a
-    ``stoppublish`` that is the teacher's next event on that stream (a stop at
-    the same instant counts as next).  The audience comes from viewer events on
+    Teaching time sums whole seconds from each ``startpublish`` to the
+    teacher's next start or stop on that stream, if that is a ``stoppublish``.
+    Other actions and events without a real time don't count between them; at
+    the same instant a start comes before a stop.  The audience comes from viewer events on
     the streams lesson_dim assigns to the teacher; viewer events are first
     reduced to one row per (day, institution, stream, viewer) so the join with
     the lesson assignments never sees raw events of a hot stream.
@@ -386,12 +387,12 @@ def teacher_action_day(facts: DataFrame, lessons: DataFrame, profiles: DataFrame
     teach = facts.where(is_publisher(s) & (F.col("uid") != "-")).select(
         "dt", F.col("uid").alias("id"), "institution_id", "stream_id", "action", "event_time"
     )
-    w = Window.partitionBy("dt", "id", "institution_id", "stream_id").orderBy(
-        "event_time", F.when(_action("stoppublish"), 1).otherwise(0), "action"
-    )
+    publishes = F.col("action").isin("startpublish", "stoppublish") & (F.unix_millis("event_time") != MISSING_TIME_MS)
+    teach = teach.withColumn("_publishes", publishes)
+    w = Window.partitionBy("dt", "id", "institution_id", "stream_id", "_publishes").orderBy("event_time", "action")
     teach = teach.withColumns({"_next_action": F.lead("action").over(w), "_next_time": F.lead("event_time").over(w)})
     taught = (
-        _action("startpublish") & (F.col("_next_action") == "stoppublish")
+        F.col("_publishes") & _action("startpublish") & (F.col("_next_action") == "stoppublish")
     )
     seconds = F.floor((F.unix_millis("_next_time") - F.unix_millis("event_time")) / 1000)
     teacher_rows = teach.groupBy("dt", "id", "institution_id").agg(

@@ -59,6 +59,12 @@ def decode_reject_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return al.reject_report(access_lines(spark, base_dir))
 
 
+def decode_rejects_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected lines per collector host and reason with a sample line, to find a faulty collector."""
+    rejects = rejected_access_lines(spark, base_dir)
+    return rejects.groupBy("host", "reason").agg(F.count("*").alias("lines"), F.min("value").alias("sample_line"))
+
+
 def _unescaped(spark: SparkSession, base_dir: str) -> DataFrame:
     return unescape_request_fields(al.accepted_requests(access_lines(spark, base_dir)))
 
@@ -203,7 +209,7 @@ def parse_time_columns(spark: SparkSession, base_dir: str, zone: str = "UTC") ->
     staged = staged.withColumn("event_ts", parse_log_time(F.col("time_text")))
     return staged.select(
         "value", "time_text", "event_ts", F.unix_millis("event_ts").alias("event_ms"),
-        local_date(F.col("event_ts"), zone, spark).alias("event_date"),
+        local_date(F.col("event_ts"), zone).alias("event_date"),
     )
 
 

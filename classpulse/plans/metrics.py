@@ -33,7 +33,7 @@ def institution_day_from_logs(spark: SparkSession, base_dir: str, day: str | Non
 
 def institution_day_by_event_date(spark: SparkSession, base_dir: str, zone: str = "UTC") -> DataFrame:
     """Daily institution metrics by the events' own date, so late rows count on their true day."""
-    f = facts(spark, base_dir).withColumn("event_dt", local_date(F.col("event_time"), zone, spark))
+    f = facts(spark, base_dir).withColumn("event_dt", local_date(F.col("event_time"), zone))
     return m.institution_day(f, read_table(spark, base_dir, "institution_dim"), metric_settings(), day_col="event_dt")
 
 

@@ -120,7 +120,7 @@ def label_rows(spark: SparkSession, base_dir: str, prefix: str = "Name: ", colum
 def rows_to_maps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lesson rows packed into a map of id, name, teacher_id and begin_time (UTC text)."""
     lessons = read_table(spark, base_dir, "lesson_dim")
-    begin = F.date_format(wall_clock(F.col("begin_time"), "UTC", spark), "yyyy-MM-dd HH:mm:ss")
+    begin = F.date_format(wall_clock(F.col("begin_time"), "UTC"), "yyyy-MM-dd HH:mm:ss")
     row_map = F.create_map(
         F.lit("id"), F.col("id"), F.lit("name"), F.col("name"), F.lit("teacher_id"), F.col("teacher_id"),
         F.lit("begin_time"), begin,

@@ -19,13 +19,14 @@ WITH lines AS (
            LEAD(action) OVER w AS next_action, LEAD(ms) OVER w AS next_ms
     FROM facts
     WHERE role IN ('t', 'a') AND uid <> '-'
-    WINDOW w AS (PARTITION BY dt, uid, institution_id, stream_id
-                 ORDER BY ms, CASE WHEN action = 'stoppublish' THEN 1 ELSE 0 END, action)
+    WINDOW w AS (PARTITION BY dt, uid, institution_id, stream_id,
+                              action IN ('startpublish', 'stoppublish') AND ms <> 1000
+                 ORDER BY ms, action)
 ), teachers AS (
     SELECT dt, id, institution_id,
            COUNT(CASE WHEN action = 'startpublish' THEN 1 END) AS lesson_num,
            COUNT(DISTINCT CASE WHEN action = 'startpublish' THEN stream_id END) AS lesson_distinct_num,
-           CAST(COALESCE(SUM(CASE WHEN action = 'startpublish' AND next_action = 'stoppublish'
+           CAST(COALESCE(SUM(CASE WHEN action = 'startpublish' AND ms <> 1000 AND next_action = 'stoppublish'
                                   THEN floor((next_ms - ms) / 1000.0) END), 0) AS BIGINT) AS lesson_time
     FROM teach
     GROUP BY dt, id, institution_id

@@ -46,13 +46,3 @@ def read_merged_partitions(spark: SparkSession, root: str) -> DataFrame:
     becomes a column through partition discovery.
     """
     return spark.read.option("mergeSchema", "true").parquet(root)
-
-
-def table_from_values(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A small table from literal records (for parameters and lookups)."""
-    return spark.createDataFrame(rows, schema)
-
-
-def integer_range(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
-    """Integers ``start`` .. ``end - 1`` as column ``id``, generated in parallel."""
-    return spark.range(start, end, numPartitions=partitions)

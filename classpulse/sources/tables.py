@@ -17,13 +17,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
+    """Deal rows out to as many tasks as ``classpulse.scan.tasks`` says; unset, the scan's own splits stay.
 
-    Decoding is CPU-bound per row.  Large inputs are split by the file source
-    into many more partitions than cores and pass through unchanged; a small
-    file with a single row group would otherwise be decoded by one task.
+    The setting helps where a small file with a single row group would be
+    decoded by one task.  It moves every row, so it is not meant for clusters.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get("classpulse.scan.tasks", None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -48,7 +48,7 @@ def start_decode_to_files(spark: SparkSession, messages: DataFrame, code_maps: D
     return writer.trigger(processingTime="5 seconds").start()
 
 
-def decode_beacon_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def decode_beacon_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the streaming decoder over the landed beacon messages and return the published events."""
     work = scratch_dir(spark, "decode_beacon_stream")
     out_dir, checkpoint = os.path.join(work, "events"), os.path.join(work, "checkpoint")

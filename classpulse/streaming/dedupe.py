@@ -15,11 +15,10 @@ Both facts are aggregates per (value, bucket) (a ``min`` and a ``max``), which
 Spark combines map-side, so a value repeated millions of times costs no more
 than any other.  Values are keyed by their SHA-256 so state stays small.
 
-In the stream, each micro-batch is decided against a state table holding
-the last copy time per (value, bucket) for the newest two buckets: memory is
-bounded by the 48-hour window.  State and output of batch N are written to
-a new attempt folder each time, so a replayed batch adds an identical copy
-that readers collapse by key; nothing is overwritten.
+In the stream, every micro-batch writes its aggregates; the result is decided
+from all of them, merged by ``min`` and ``max``.  So it doesn't depend on the
+order in which messages arrive, nothing is held in memory between batches, and
+a replayed batch changes nothing.  A message without a text repeats no other.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from classpulse.plans.common import scratch_dir
 from classpulse.sources.tables import table_path
@@ -36,20 +34,11 @@ from classpulse.streaming.sources import batch_attempt_dir, parquet_file_stream,
 
 WINDOW_SECONDS = 48 * 3600
 MESSAGE_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_time", "value"]
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("bucket", T.LongType()),
-        T.StructField("last_micros", T.LongType()),
-    ]
-)
-
-
 def _bucketed(messages: DataFrame) -> DataFrame:
     micros = F.unix_micros("kafka_time")
     return messages.select(
         *MESSAGE_COLUMNS,
-        F.sha2(F.col("value"), 256).alias("key"),
+        F.coalesce(F.sha2(F.col("value"), 256), F.concat_ws(" ", F.lit("no text"), "kafka_partition", "kafka_offset")).alias("key"),
         micros.alias("micros"),
         F.floor(micros / F.lit(WINDOW_SECONDS * 1_000_000)).alias("bucket"),
     )
@@ -62,70 +51,39 @@ def bucket_summary(messages: DataFrame) -> DataFrame:
     return b.groupBy("key", "bucket").agg(first.alias("first"), F.max("micros").alias("last_micros"))
 
 
-def keep_first_copies(summary: DataFrame, state: DataFrame) -> DataFrame:
-    """Messages to keep, given this batch's bucket summary and the earlier state.
-
-    A first copy is dropped when the state already holds its (value, bucket)
-    (an earlier batch saw it) or when the previous bucket's last copy, from the
-    state or this batch, is at most 48 hours older.
-    """
-    window = WINDOW_SECONDS * 1_000_000
-    prev_batch = summary.select("key", (F.col("bucket") + 1).alias("bucket"), F.col("last_micros").alias("_pb"))
-    prev_state = state.select("key", (F.col("bucket") + 1).alias("bucket"), F.col("last_micros").alias("_ps"))
-    same_state = state.select("key", "bucket", F.lit(True).alias("_seen"))
-    j = (
-        summary.join(same_state, ["key", "bucket"], "left")
-        .join(prev_batch, ["key", "bucket"], "left")
-        .join(prev_state, ["key", "bucket"], "left")
-    )
-    prev_last = F.greatest(F.col("_pb"), F.col("_ps"))
-    first_micros = F.col("first")["micros"]
-    keep = F.col("_seen").isNull() & (prev_last.isNull() | (prev_last < first_micros - window))
-    return j.where(keep).select(*[F.col("first")[c].alias(c) for c in MESSAGE_COLUMNS])
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary of several sets of messages; a set that is there twice counts once."""
+    return summaries.groupBy("key", "bucket").agg(F.min("first").alias("first"), F.max("last_micros").alias("last_micros"))
 
 
-def next_state(summary: DataFrame, state: DataFrame) -> DataFrame:
-    """State after a batch: the newest copy time per (value, bucket), newest two buckets only."""
-    merged = state.unionByName(summary.select("key", "bucket", "last_micros"))
-    merged = merged.groupBy("key", "bucket").agg(F.max("last_micros").alias("last_micros"))
-    newest = merged.agg(F.max("bucket")).first()[0]
-    if newest is None:
-        return merged
-    return merged.where(F.col("bucket") >= newest - 1)
+def keep_first_copies(summary: DataFrame) -> DataFrame:
+    """Messages to keep: first copies whose previous bucket has no copy at most 48 hours older."""
+    before = summary.select("key", (F.col("bucket") + 1).alias("bucket"), F.col("last_micros").alias("_before"))
+    far = F.col("_before").isNull() | (F.col("_before") < F.col("first")["micros"] - WINDOW_SECONDS * 1_000_000)
+    return summary.join(before, ["key", "bucket"], "left").where(far).select(*[F.col("first")[c].alias(c) for c in MESSAGE_COLUMNS])
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
     """Batch form: the kept messages of a complete, static set of messages."""
-    spark = messages.sparkSession
-    empty = spark.createDataFrame([], STATE_SCHEMA)
-    return keep_first_copies(bucket_summary(messages), empty)
-
-
-def write_dedupe_batch(batch: DataFrame, batch_id: int, out_dir: str, state_dir: str) -> None:
-    spark = batch.sparkSession
-    # Every batch writes its state before the batch commits, so batch N - 1's state exists;
-    # attempts of one batch hold the same rows, so their union collapses by key.
-    if batch_id > 0:
-        prev = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_dir, f"batch={batch_id - 1}", "*"))
-        state = prev.groupBy("key", "bucket").agg(F.max("last_micros").alias("last_micros"))
-    else:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    summary = bucket_summary(batch).persist()
-    try:
-        keep_first_copies(summary, state).write.parquet(batch_attempt_dir(out_dir, batch_id))
-        next_state(summary, state).write.parquet(batch_attempt_dir(state_dir, batch_id))
-    finally:
-        summary.unpersist()
+    return keep_first_copies(bucket_summary(messages))
+
+
+def write_dedupe_batch(batch: DataFrame, batch_id: int, summary_dir: str) -> None:
+    bucket_summary(batch).write.parquet(batch_attempt_dir(summary_dir, batch_id))
+
+
+def kept_messages(spark: SparkSession, summary_dir: str) -> DataFrame:
+    """The messages that stay, from the summaries of all batches so far."""
+    return keep_first_copies(merge_summaries(spark.read.parquet(summary_dir).select("key", "bucket", "first", "last_micros")))
 
 
 def dedupe_replayed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the de-duplicating stream over the landed topic messages and return the kept ones."""
     work = scratch_dir(spark, "dedupe_replayed_messages")
-    out_dir, state_dir = os.path.join(work, "kept"), os.path.join(work, "state")
-    messages = parquet_file_stream(spark, table_path(base_dir, "beacon_messages"), 1)
-    writer = messages.writeStream.foreachBatch(
-        lambda b, i: write_dedupe_batch(b, i, out_dir, state_dir)
-    ).option("checkpointLocation", os.path.join(work, "checkpoint"))
+    summary_dir = os.path.join(work, "summaries")
+    messages = parquet_file_stream(spark, table_path(base_dir, "beacon_messages"))
+    writer = messages.writeStream.foreachBatch(lambda b, i: write_dedupe_batch(b, i, summary_dir)).option(
+        "checkpointLocation", os.path.join(work, "checkpoint")
+    )
     run_available(writer)
-    kept = spark.read.parquet(out_dir).select(*MESSAGE_COLUMNS)
-    return kept.dropDuplicates(["kafka_partition", "kafka_offset"])
+    return kept_messages(spark, summary_dir)

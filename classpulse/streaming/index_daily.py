@@ -65,7 +65,7 @@ def index_decoded_events_daily(spark: SparkSession, base_dir: str, index_date: s
     """Index the landed decoded events as daily documents and return the index."""
     work = scratch_dir(spark, "index_decoded_events_daily")
     index_dir, reject_dir = os.path.join(work, "index"), os.path.join(work, "rejects")
-    lines = parquet_file_stream(spark, table_path(base_dir, "decoded_events"), 1)
+    lines = parquet_file_stream(spark, table_path(base_dir, "decoded_events"))
     docs = index_documents(lines, index_date, by_event_date)
     writer = docs.writeStream.foreachBatch(
         lambda b, i: write_index_batch(b, i, index_dir, reject_dir)

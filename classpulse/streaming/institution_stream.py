@@ -75,7 +75,7 @@ def stream_institution_day_approx(spark: SparkSession, base_dir: str) -> DataFra
     work = scratch_dir(spark, "stream_institution_day_approx")
     out_dir = os.path.join(work, "updates")
     institutions = read_table(spark, base_dir, "institution_dim")
-    lines = parquet_file_stream(spark, table_path(base_dir, "decoded_events"), 1)
+    lines = parquet_file_stream(spark, table_path(base_dir, "decoded_events"))
     agg = approx_institution_day(typed_facts(lines))
     writer = (
         agg.writeStream.outputMode("update")

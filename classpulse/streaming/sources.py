@@ -53,7 +53,7 @@ def kafka_messages(spark: SparkSession, src: KafkaTopic) -> DataFrame:
     )
 
 
-def parquet_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 100) -> DataFrame:
+def parquet_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the Parquet files at ``path`` (a folder, or one file whose folder is watched)."""
     if os.path.isfile(path):
         folder, name = os.path.split(path)

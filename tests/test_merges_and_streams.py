@@ -83,12 +83,12 @@ def test_institution_day_by_event_date_keeps_plays(spark, sf_dir):
     assert by_landing == by_event
 
 
-def test_dedupe_stream_carries_state_across_batches(spark):
+def test_dedupe_stream_in_any_order_of_arrival(spark):
     import os
     import tempfile
     import time
 
-    from classpulse.streaming.dedupe import write_dedupe_batch
+    from classpulse.streaming.dedupe import kept_messages, write_dedupe_batch
     from classpulse.streaming.sources import run_available
 
     rnd = random.Random(11)
@@ -103,17 +103,17 @@ def test_dedupe_stream_carries_state_across_batches(spark):
     inbox = os.path.join(work, "inbox")
     early = spark.createDataFrame([m for m in msgs if m[3] < cut], schema)
     late = spark.createDataFrame([m for m in msgs if m[3] >= cut], schema)
-    # One file per side, so the two micro-batches arrive in broker-time order.
-    early.coalesce(1).write.parquet(os.path.join(inbox, "a"))
-    time.sleep(1.1)
+    # Two micro-batches, the later messages first.
     late.coalesce(1).write.parquet(os.path.join(inbox, "b"))
-    out, state = os.path.join(work, "kept"), os.path.join(work, "state")
+    time.sleep(1.1)
+    early.coalesce(1).write.parquet(os.path.join(inbox, "a"))
+    summaries = os.path.join(work, "summaries")
     stream = spark.readStream.schema(early.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
-    writer = stream.writeStream.foreachBatch(lambda b, i: write_dedupe_batch(b, i, out, state)).option(
+    writer = stream.writeStream.foreachBatch(lambda b, i: write_dedupe_batch(b, i, summaries)).option(
         "checkpointLocation", os.path.join(work, "ckpt")
     )
     run_available(writer)
-    kept = spark.read.parquet(out).select("topic", "kafka_partition", "kafka_offset", "kafka_time", "value")
+    kept = kept_messages(spark, summaries)
     got = sorted((r.topic, r.kafka_partition, r.kafka_offset, r.kafka_time.astimezone(UTC), r.value)
-                 for r in kept.dropDuplicates(["kafka_partition", "kafka_offset"]).collect())
+                 for r in kept.collect())
     assert got == brute_force_dedupe(msgs)
