@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 import numpy as np
 
 # White space other than single spaces and line feeds, where words may not be encoded one by one.
 OTHER_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0  -     　]")
-PLAIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Letters with punctuation after them; apostrophes can start a contraction and are left out.
+PLAIN_WORD = re.compile("(\n?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
 REMEMBERED = 500_000  # words in each of two generations per worker
 
 _encoders: dict[str, "WordEncoder"] = {}
@@ -52,22 +54,31 @@ class WordEncoder:
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a piece that the pre-tokenizer leaves whole, straight from the merges."""
+        spelled = piece if piece.isascii() and piece.isalpha() else "".join([self.spelling[b] for b in piece.encode()])
+        ids = [t.id for t in self.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _word(self, word: str) -> bytes:
-        """Ids of one word; plain ones go to the merges directly."""
+        """Ids of a word after a space, or after the line feed that it starts with."""
+        ids = self.known.get(word) or self.older.get(word)
+        if ids is None:
+            ids = self._new_word(word)
+        self.known[word] = ids
+        return ids
+
+    def _new_word(self, word: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(word)
         if not plain:
-            return self.whole(word)
-        space, letters, stop = plain.groups()
+            return self.whole(word if word[0] == "\n" else " " + word)
+        line, letters, stop = plain.groups()
+        if stop:
+            return self._word(line + letters) + self._piece(stop)
         if self.folds:
-            pieces = [letters.lower(), stop]
-        else:
-            pieces = [" " + letters, stop] if space == " " else [space, letters, stop]
-        ids = []
-        for piece in pieces:
-            if piece:
-                spelled = "".join([self.spelling[b] for b in piece.encode()])
-                ids += [t.id for t in self.model.tokenize(spelled)]
-        return np.array(ids, "<u4").tobytes()
+            folded = letters.lower()
+            return self._piece(folded) if folded == word else self._word(folded)
+        return self._piece(line) + self._piece(letters) if line else self._piece(" " + letters)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for NULL."""
@@ -78,18 +89,11 @@ class WordEncoder:
         if OTHER_SPACE.search(text) or (self.special and self.special.search(text)):
             return self.whole(text)
         first, *words = text.replace("\n", " \n").split(" ")
-        known, out = self.known, [self._word(first)]
-        for word in words:
-            ids = known.get(word)
-            if ids is None:
-                ids = self.older.get(word)
-                if ids is None:
-                    ids = self._word(word if word[0] == "\n" else " " + word)
-                known[word] = ids
-            out.append(ids)
-        if len(known) > REMEMBERED:
-            self.known, self.older = {}, known
-        return b"".join(out)
+        known = map(self.known.get, words)
+        out = [self._word(word) if ids is None else ids for word, ids in zip(words, known)]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        return self.whole(first) + b"".join(out)
 
 
 def encoder(definition: str) -> WordEncoder:
