@@ -18,17 +18,17 @@ from classpulse.sources.warehouse import merge_batch, publish_partitions
 
 def publish_institution_day(spark: SparkSession, base_dir: str, table_dir: str, day: str | None = None) -> None:
     """Upsert one day (or every day) of institution metrics: re-running a day replaces its rows."""
-    publish_partitions(jobs.institution_detail_day(spark, base_dir, day), table_dir)
+    publish_partitions(jobs.institution_detail_day(spark, base_dir, day), table_dir, parts=(day,) if day else ())
 
 
 def publish_student_day(spark: SparkSession, base_dir: str, table_dir: str, day: str | None = None) -> None:
     """Upsert one day (or every day) of student day rows on their key."""
-    publish_partitions(jobs.student_action_day(spark, base_dir, day), table_dir)
+    publish_partitions(jobs.student_action_day(spark, base_dir, day), table_dir, parts=(day,) if day else ())
 
 
 def publish_teacher_day(spark: SparkSession, base_dir: str, table_dir: str, day: str | None = None) -> None:
     """Upsert one day (or every day) of teacher day rows on their key."""
-    publish_partitions(jobs.teacher_action_day(spark, base_dir, day), table_dir)
+    publish_partitions(jobs.teacher_action_day(spark, base_dir, day), table_dir, parts=(day,) if day else ())
 
 
 def accumulate_student_summary_day(spark: SparkSession, base_dir: str, table_dir: str, day: str) -> DataFrame:

@@ -55,18 +55,28 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 # ------------------------------------------------------------------ daily tables
 
 
-def publish_partitions(df: DataFrame, table_dir: str, partition_col: str = "dt") -> str:
-    """Write ``df`` as a new run of the ``partition_col`` partitions it holds; returns the run id."""
+def publish_partitions(df: DataFrame, table_dir: str, partition_col: str = "dt", parts: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new run of the ``partition_col`` partitions it holds; returns the run id.
+
+    ``parts`` names partitions that the run replaces even if it has no rows for them.
+    """
     spark = df.sparkSession
     run = "r" + uuid.uuid4().hex
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(os.path.join(table_dir, f"run={run}"))
-    parts = [r[0] for r in df.select(F.col(partition_col).cast("string")).distinct().collect()]
+    folder = os.path.join(table_dir, f"run={run}")
+    df.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
+    written = spark.read.schema(df.schema).parquet(folder).select(F.col(partition_col).cast("string")).distinct().collect()
+    held = {r[0] if r[0] is not None else "" for r in written} | set(parts)
     now = _dt.datetime.now(_dt.timezone.utc)
-    log = spark.createDataFrame([(p if p is not None else "", run, now) for p in parts], RUN_LOG_SCHEMA)
+    log = spark.createDataFrame([(p, run, now) for p in sorted(held)], RUN_LOG_SCHEMA)
     log.write.mode("append").parquet(os.path.join(table_dir, "_runs"))
     return run
 
 
+def is_published(spark: SparkSession, table_dir: str) -> bool:
+    """Whether any run of a daily table holds a partition."""
+    return not _read_or_empty(spark, os.path.join(table_dir, "_runs"), RUN_LOG_SCHEMA).isEmpty()
+
+
 def read_partitions(spark: SparkSession, table_dir: str, partition_col: str = "dt") -> DataFrame:
     """The table as it stands: for every partition value, the rows of its newest run."""
     log = _read_or_empty(spark, os.path.join(table_dir, "_runs"), RUN_LOG_SCHEMA)
