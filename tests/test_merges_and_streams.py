@@ -117,3 +117,25 @@ def test_dedupe_stream_in_any_order_of_arrival(spark):
     got = sorted((r.topic, r.kafka_partition, r.kafka_offset, r.kafka_time.astimezone(UTC), r.value)
                  for r in kept.collect())
     assert got == brute_force_dedupe(msgs)
+
+
+def test_interruptions_merge_in_any_order_and_ties_end_a_broadcast(spark):
+    import json
+
+    from classpulse.streaming.broadcasts import find_interruptions, publish_slots
+
+    # Made up for the test: (stream, action, second).
+    events = [
+        ("broke", "startpublish", 10_000), ("broke", "uploadspeed", 11_800), ("broke", "startpublish", 13_601),
+        ("broke", "stoppublish", 13_700), ("tie", "stoppublish", 20_000), ("tie", "startpublish", 20_000),
+        ("only", "uploadspeed", 30_000), ("exact", "startpublish", 40_000), ("exact", "stoppublish", 41_800),
+        ("after", "stoppublish", 50_000), ("after", "uploadspeed", 50_060),
+    ]
+    rows = [
+        (None, json.dumps({"institution_id": "1", "stream_id": s, "action": a, "nginx_time": str(t * 1000)}))
+        for s, a, t in events
+    ]
+    slots = [publish_slots(spark.createDataFrame(part, "dt date, value string")) for part in (rows[6:], rows[::2], rows[:7])]
+    found = find_interruptions(slots[0].unionByName(slots[1]).unionByName(slots[2]))
+    got = {(r.stream_id, r.a, r.b) for r in found.selectExpr("stream_id", "unix_seconds(last_time) a", "unix_seconds(next_time) b").collect()}
+    assert got == {("broke", 11_800, 13_601), ("only", 30_000, None)}
