@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,8 +122,9 @@ def merge_batch(
     changes: DataFrame,
     keys: list[str],
     policies: dict[str, str] | None = None,
+    settle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Merge ``changes`` into the table as batch ``batch_id``, once.
+    """Merge ``changes`` into the table as batch ``batch_id``, once; ``settle`` finishes the merged rows.
 
     A batch the current snapshot already contains is skipped.  Otherwise the
     merged table is written to a new snapshot folder, then the log gains the
@@ -134,6 +136,7 @@ def merge_batch(
         return spark.read.parquet(os.path.join(table_dir, folder))
     current = None if folder is None else spark.read.parquet(os.path.join(table_dir, folder))
     merged = changes if current is None else keyed_merge(current, changes.select(*current.columns), keys, policies)
+    merged = settle(merged) if settle else merged
     new_folder = f"snapshot={uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(os.path.join(table_dir, new_folder))
     new_version = 0 if version is None else version + 1

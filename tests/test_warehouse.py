@@ -2,8 +2,10 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from classpulse.operators import metrics as m
 from classpulse.plans import event_store, metrics, publish
 from classpulse.plans.common import decoded_lines
 from classpulse.sources.warehouse import publish_partitions, read_partitions
@@ -45,3 +47,16 @@ def test_event_store_is_the_same_in_any_order_of_landing_days(spark, odd_dir):
         event_store.add_landed_lines(spark, store, lines.where(f"dt = '{day}'"))
     expected = event_store.distinct_events(lines).collect()
     assert expected and rows_counter(event_store.read_event_store(spark, store).collect()) == rows_counter(expected)
+
+
+@pytest.mark.parametrize("accumulate, at_once", [
+    (publish.accumulate_lesson_summary_day, metrics.lesson_detail_summary),
+    (publish.accumulate_student_lesson_day, lambda *a, until: m.accumulate_student_lessons(metrics.student_lesson_days(*a, until=until))),
+    (publish.accumulate_teacher_summary_day, metrics.teacher_detail_summary),
+])
+def test_summaries_updated_daily_equal_all_days_at_once(spark, tiny_dir, accumulate, at_once):
+    table = tempfile.mkdtemp(prefix="summary-") + "/t"
+    for day in ("2024-03-04", "2024-03-05", "2024-03-05", "2024-03-06"):
+        stored = accumulate(spark, tiny_dir, table, day)
+    expected = at_once(spark, tiny_dir, until="2024-03-06").select(*stored.columns).collect()
+    assert expected and rows_counter(stored.collect()) == rows_counter(expected)
