@@ -264,17 +264,21 @@ def accumulate_student_lessons(daily: DataFrame) -> DataFrame:
     )
 
 
-def student_action_day(facts: DataFrame, profiles: DataFrame, s: MetricSettings) -> DataFrame:
+def student_day(facts: DataFrame, s: MetricSettings) -> DataFrame:
     """Per (student, institution, play type, platform, day): plays, distinct streams played, time."""
     v = viewer_facts(facts, s)
-    daily = v.groupBy(F.col("uid").alias("id"), "institution_id", "play_type", "platform", "dt").agg(
+    return v.groupBy(F.col("uid").alias("id"), "institution_id", "play_type", "platform", "dt").agg(
         _count_if(_action("startplay")).alias("lesson_num"),
         F.count_distinct(F.when(_action("startplay") & (F.col("stream_id") != "-"), F.col("stream_id"))).alias(
             "lesson_distinct_num"
         ),
         _listen(F.lit(True), s).alias("listen_time"),
     )
-    named = with_profile_name(daily, profiles)
+
+
+def student_action_day(facts: DataFrame, profiles: DataFrame, s: MetricSettings) -> DataFrame:
+    """Student day metrics with the students' names."""
+    named = with_profile_name(student_day(facts, s), profiles)
     return named.select(
         "id", "name", "institution_id", "lesson_num", "lesson_distinct_num", "listen_time", "play_type", "platform", "dt"
     )
@@ -373,7 +377,7 @@ TEACHER_METRICS = [
 ]
 
 
-def teacher_action_day(facts: DataFrame, lessons: DataFrame, profiles: DataFrame, s: MetricSettings) -> DataFrame:
+def teacher_day(facts: DataFrame, lessons: DataFrame, s: MetricSettings) -> DataFrame:
     """Per (teacher, institution, day): lessons taught, teaching time and the audience of their lessons.
 
     Teaching time sums whole seconds from each ``startpublish`` to the
@@ -419,8 +423,12 @@ def teacher_action_day(facts: DataFrame, lessons: DataFrame, profiles: DataFrame
         (F.sum("live_beats") * s.heartbeat_seconds).cast("bigint").alias("study_live_time"),
     )
     joined = teacher_rows.join(audience, ["dt", "id", "institution_id"], "left")
-    filled = joined.fillna(0, subset=["student_num", "study_play_num", "study_play_time", "study_live_num", "study_live_time"])
-    named = with_profile_name(filled, profiles)
+    return joined.fillna(0, subset=["student_num", "study_play_num", "study_play_time", "study_live_num", "study_live_time"])
+
+
+def teacher_action_day(facts: DataFrame, lessons: DataFrame, profiles: DataFrame, s: MetricSettings) -> DataFrame:
+    """Teacher day metrics with the teachers' names."""
+    named = with_profile_name(teacher_day(facts, lessons, s), profiles)
     return named.select("id", "name", "institution_id", *TEACHER_METRICS, "dt")
 
 

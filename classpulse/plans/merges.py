@@ -111,7 +111,7 @@ STUDENT_SUMMARY_POLICIES = {f"total_{x}": mg.ADD for x in ("lesson_num", "lesson
 def accumulate_student_summary(spark: SparkSession, base_dir: str, day: str = "2024-03-11") -> DataFrame:
     """One day's student metrics merged into the summary: overwrite profile and today, add totals."""
     current = jobs.student_detail_summary(spark, base_dir, until=_prev(day)).select(*STUDENT_SUMMARY_MERGE_COLUMNS)
-    day_rows = jobs.student_action_day(spark, base_dir, day)
+    day_rows = m.student_day(facts(spark, base_dir, day), metric_settings())
     changes = m.student_day_changes(
         day_rows, read_table(spark, base_dir, "person_profiles"), read_table(spark, base_dir, "institution_dim")
     ).select(*STUDENT_SUMMARY_MERGE_COLUMNS)
@@ -149,7 +149,7 @@ def teacher_summary_changes(current: DataFrame, day_rows: DataFrame) -> DataFram
 def upsert_teacher_summary(spark: SparkSession, base_dir: str, day: str = "2024-03-11") -> DataFrame:
     """Teacher summary rows whose totals the caller computed, overwrite-merged, totals included."""
     current = jobs.teacher_detail_summary(spark, base_dir, until=_prev(day))
-    day_rows = jobs.teacher_action_day(spark, base_dir, day)
+    day_rows = m.teacher_day(facts(spark, base_dir, day), read_table(spark, base_dir, "lesson_dim"), metric_settings())
     changes = teacher_summary_changes(current, day_rows)
     cur = current.select(*TEACHER_SUMMARY_MERGE_COLUMNS)
     return mg.keyed_merge(cur, changes.select(*TEACHER_SUMMARY_MERGE_COLUMNS), m.TEACHER_KEYS)

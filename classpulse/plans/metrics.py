@@ -102,7 +102,7 @@ def student_action_day(spark: SparkSession, base_dir: str, day: str | None = Non
 
 def student_detail_summary(spark: SparkSession, base_dir: str, until: str | None = None) -> DataFrame:
     """Per student, institution, play type and platform: profile, today's activity, running totals."""
-    days = student_action_day(spark, base_dir, until=until)
+    days = m.student_day(facts(spark, base_dir, until=until), metric_settings())
     return m.student_summary_from_days(
         days, read_table(spark, base_dir, "person_profiles"), read_table(spark, base_dir, "institution_dim")
     )
@@ -119,7 +119,7 @@ def teacher_action_day(spark: SparkSession, base_dir: str, day: str | None = Non
 
 def teacher_detail_summary(spark: SparkSession, base_dir: str, until: str | None = None) -> DataFrame:
     """Per teacher and institution: profile, the last day's eight metrics and their totals."""
-    days = teacher_action_day(spark, base_dir, until=until)
+    days = m.teacher_day(facts(spark, base_dir, until=until), read_table(spark, base_dir, "lesson_dim"), metric_settings())
     last = last_landing_day(spark, base_dir, until)
     return m.teacher_summary_from_days(
         days, last, read_table(spark, base_dir, "person_profiles"), read_table(spark, base_dir, "institution_dim")

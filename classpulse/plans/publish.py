@@ -37,7 +37,7 @@ def publish_teacher_day(spark: SparkSession, base_dir: str, table_dir: str, day:
 
 def accumulate_student_summary_day(spark: SparkSession, base_dir: str, table_dir: str, day: str) -> DataFrame:
     """Merge one landing day into the student summary table, at most once per day."""
-    rows = jobs.student_action_day(spark, base_dir, day)
+    rows = m.student_day(facts(spark, base_dir, day), metric_settings())
     changes = m.student_day_changes(
         rows, read_table(spark, base_dir, "person_profiles"), read_table(spark, base_dir, "institution_dim")
     ).select(*merges.STUDENT_SUMMARY_MERGE_COLUMNS)
@@ -61,7 +61,7 @@ def accumulate_student_lesson_day(spark: SparkSession, base_dir: str, table_dir:
 
 def accumulate_teacher_summary_day(spark: SparkSession, base_dir: str, table_dir: str, day: str) -> DataFrame:
     """Merge one landing day into the teachers' metrics, at most once; "today" is 0 for teachers without events."""
-    day_rows = jobs.teacher_action_day(spark, base_dir, day)
+    day_rows = m.teacher_day(facts(spark, base_dir, day), read_table(spark, base_dir, "lesson_dim"), metric_settings())
     current = read_current(spark, table_dir)
     if current is None:
         current = day_rows.where("false").withColumns({f"total_{x}": F.col(x) for x in m.TEACHER_METRICS})
