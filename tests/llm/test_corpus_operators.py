@@ -75,6 +75,19 @@ def test_cutting_repeats_keeps_columns_and_characters(docs):
     assert len(rows) < docs.count()
 
 
+def test_rows_that_share_an_id_or_have_none_keep_their_first_copy(spark):
+    rnd = random.Random(8)
+    prose = lambda n: " ".join("".join(rnd.choices("aeinorst", k=rnd.randint(2, 7))) for _ in range(n))
+    twice, other, long, none = prose(40), prose(30), prose(200), prose(50)
+    rows = [(1, twice), (1, twice), (2, other), (2, long), (3, long), (None, none), (None, none), (None, prose(25)), (4, none)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").coalesce(1)
+    left = Counter((r.doc_id, r.n_bytes, r.n_bytes - r.n_removed) for r in suffix_dedup.remove_repeats(docs).collect())
+    gone = {1, 4, 6, 8}
+    assert left == Counter((i, len(t), 0 if k in gone else len(t)) for k, (i, t) in enumerate(rows))
+    kept = sorted((str(r.doc_id), r.text) for r in suffix_dedup.cut_repeats(docs).collect())
+    assert kept == sorted((str(i), t) for k, (i, t) in enumerate(rows) if k not in gone)
+
+
 def test_near_duplicate_groups(docs, texts):
     def fingerprint(text):
         words = text.encode().lower().split()
