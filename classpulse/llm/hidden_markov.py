@@ -25,7 +25,7 @@ ENDINGS = 1024  # classes shared by the rest
 END = OWN_CLASS + ENDINGS  # class of the end of a text
 CLASSES = END + 1
 STATES = 8
-WARM_UP = (2000, 12)  # documents and iterations of the start on a sample
+PASSES = 13  # Baum-Welch steps, each over all training texts
 SEGMENT = 128  # tokens that training looks at in one go
 COUNTED = 400_000  # words that a task counts before it hands them on
 
@@ -154,43 +154,40 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch counts of starts, moves and emissions; longer texts are looked at in segments."""
     pieces = [s[at : at + SEGMENT] for s in sequences for at in range(0, len(s), SEGMENT)]
+    move, emit = np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
+    if not pieces:
+        return np.zeros(STATES), move, emit
     _, values, starts, reach = lockstep(pieces)
-    start, move, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
-    alphas, scales, alpha = [], [], np.tile(model.start, (len(pieces), 1))
-    for t, n in enumerate(reach):
-        alpha = (alpha[:n] @ model.move if t else alpha[:n]) * model.emit[values[starts[:n] + t]]
-        scales.append(alpha.sum(axis=1))
-        alpha = alpha / scales[-1][:, None]
-        alphas.append(alpha)
-    seen = np.empty((len(values), STATES))
-    beta = np.empty((0, STATES))
-    for t in range(len(reach) - 1, -1, -1):
-        n = reach[t]
-        if len(beta):
-            m = len(beta)
-            ahead = beta * model.emit[values[starts[:m] + t + 1]] / scales[t + 1][:, None]
-            move += model.move * (alphas[t][:m].T @ ahead)
-            beta = ahead @ model.move.T
-        beta = np.concatenate([beta, np.ones((n - len(beta), STATES))])
-        seen[starts[:n] + t] = alphas[t] * beta
-    if len(pieces):
-        start = (alphas[0] * beta).sum(axis=0)
-        for k in range(STATES):
-            emit[:, k] = np.bincount(values, seen[:, k], CLASSES)
-    return start, move, emit
-
-
-def train(encoded: DataFrame, words: Vocabulary, passes: int = 1) -> Model:
-    """Start on a bounded sample of the training documents, then ``passes`` Baum-Welch steps over all of them."""
+    values = np.concatenate([values[starts[:n] + t] for t, n in enumerate(reach)])  # step by step
+    ends = np.cumsum(reach)
+    steps = [slice(end - n, end) for n, end in zip(reach, ends)]
+    chances, alphas = model.emit[values], np.empty((len(values), STATES))
+    alpha = np.tile(model.start, (len(pieces), 1))
+    for t, step in enumerate(steps):
+        alpha = (alpha[: reach[t]] @ model.move if t else alpha) * chances[step]
+        scale = alpha.sum(axis=1, keepdims=True)
+        alpha /= scale
+        chances[step] /= scale
+        alphas[step] = alpha
+    beta = np.ones((reach[-1], STATES))
+    for t in range(len(steps) - 1, -1, -1):
+        if t + 1 < len(steps):
+            ahead = beta * chances[steps[t + 1]]
+            move += alphas[steps[t]][: len(ahead)].T @ ahead
+            beta = np.ones((reach[t], STATES))
+            beta[: len(ahead)] = ahead @ model.move.T
+        alphas[steps[t]] *= beta  # now the chance of each state, given the whole piece
+    for k in range(STATES):
+        emit[:, k] = np.bincount(values, alphas[:, k], CLASSES)
+    return alphas[steps[0]].sum(axis=0), model.move * move, emit
+
+
+def train(encoded: DataFrame, words: Vocabulary, passes: int = PASSES) -> Model:
+    """Take ``passes`` Baum-Welch steps from a random start, each over all training documents."""
     background = words.totals / words.totals.sum()
     noise = np.random.default_rng(7).gamma(1.0, size=(CLASSES, STATES))
     model = Model.from_counts(np.ones(STATES), np.eye(STATES) * 50 + 1, background[:, None] * noise * 1e4, background)
     learning = encoded.where("not held_out").select("classes")
-    sample = encoded.where("not held_out").select("classes", F.xxhash64("doc_id").alias("at")).orderBy("at", "classes").limit(WARM_UP[0]).collect()
-    sequences = [np.frombuffer(r["classes"], "<u2").astype(np.int64) for r in sample]
-    for _ in range(WARM_UP[1]):
-        model = Model.from_counts(*expected_counts(model, sequences), background)
-
     for _ in range(passes):
         shared = encoded.sparkSession.sparkContext.broadcast(model)
 

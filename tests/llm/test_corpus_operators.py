@@ -203,6 +203,29 @@ def test_language_model_scores(docs, texts):
         assert rows[i].score < 0
 
 
+def test_every_training_step_covers_all_texts(spark):
+    rnd = np.random.default_rng(6)
+    sequences = [rnd.integers(0, 50, 1 + k % 9) for k in range(2500)]
+    encoded = spark.createDataFrame([(k, k, False, s.astype("<u2").tobytes()) for k, s in enumerate(sequences)], "row long, doc_id long, held_out boolean, classes binary")
+    words = hidden_markov.Vocabulary({}, np.ones(hidden_markov.CLASSES), 0, 0, 0)
+    background = words.totals / words.totals.sum()
+    one = hidden_markov.train(encoded, words, 1)
+    two = hidden_markov.Model.from_counts(*hidden_markov.expected_counts(one, sequences), background)
+    found = hidden_markov.train(encoded, words, 2)
+    assert np.allclose(found.move, two.move) and np.allclose(found.emit, two.emit)
+    seen = []
+    count = hidden_markov.Model.from_counts
+
+    def noted(start, *others):
+        seen.append(start.sum())
+        return count(start, *others)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hidden_markov.Model, "from_counts", noted)
+        hidden_markov.train(encoded, words)
+    assert seen[1:] == pytest.approx([2500] * hidden_markov.PASSES)
+
+
 def test_forward_recursion_equals_sum_over_all_paths():
     from itertools import product
 
