@@ -3,9 +3,10 @@
 A streaming parser turns a page into lines, one per block element, each with
 its length and number of tags.  Smoothed over neighbouring lines, the ratio of
 the two is high in running text and low in menus and lists of links.  Lines
-above a threshold locate the article; what is kept is every line of the element
-that holds them, apart from parts that the markup itself names as something
-else (menus, adverts, notices, comments and the like).
+above a threshold locate the article: an <article> or <main> that holds most of
+them, or else the smallest container of them all.  All its lines are kept, apart
+from menus, scripts and the like.  Classes and ids that name another part of a
+page (adverts, notices, comments) are hints: such a part goes if its ratio is low.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ INLINE = set(
     "span strike strong sub sup time tt u var wbr br".split()
 )
 MAIN = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Parts of a text, which never hold a whole article.
+PARTS = HEADINGS | set("p li dt dd ul ol dl blockquote pre figure figcaption address table caption thead tbody tfoot tr td th".split())
 OTHER = set(
     "head script style noscript template nav footer aside form menu button select option textarea iframe object svg "
     "canvas audio video dialog".split()
@@ -35,7 +39,7 @@ CLOSES_P = set(
     "h5 h6 header hr main menu nav ol p pre section table ul".split()
 )
 SAME_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in a class, id or role that name a part of a page other than its article.
+# Words in a class, id or role that may name a part of a page other than its article.
 OTHER_NAMES = set(
     "ad ads adv advert adverts advertisement adsense sponsor sponsored promo promotion banner nav navbar navigation menu "
     "breadcrumb breadcrumbs pagination pager sidebar aside footer masthead toolbar cookie cookies consent gdpr notice notices "
@@ -51,6 +55,8 @@ class Line:
     tags: int
     linked: int
     within: tuple[int, ...]
+    containers: int  # so many of these, from the outermost, can hold an article
+    heading: bool
 
 
 @dataclass
@@ -62,7 +68,7 @@ class Open:
 
 
 def names_other(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) -> bool:
-    """Whether an element is, by its name or attributes, not part of an article."""
+    """Whether an element is, by its tag, role or being hidden, not part of an article."""
     if tag in OTHER or tag == "header" and not in_main:
         return True
     if tag in MAIN or tag in ("html", "body"):
@@ -72,11 +78,15 @@ def names_other(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) ->
             return True
         if key == "style" and value and re.search(r"display\s*:\s*none", value, re.IGNORECASE):
             return True
-        if key in ("class", "id", "role") and value and not OTHER_NAMES.isdisjoint(x.lower() for x in NAME.findall(value)):
+        if key == "role" and has_other_name(value):
             return True
     return False
 
 
+def has_other_name(value: str | None) -> bool:
+    return bool(value) and not OTHER_NAMES.isdisjoint(x.lower() for x in NAME.findall(value))
+
+
 class LineParser(HTMLParser):
     """Collects the lines of a page while it is fed."""
 
@@ -85,13 +95,16 @@ class LineParser(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[Open] = []
         self.mains: set[int] = set()
+        self.hinted: set[int] = set()  # blocks whose class or id names another part of a page
         self.pieces: list[str] = []
         self.tags = self.linked = self.count = 0
 
     def end_line(self):
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.lines.append(Line(text, self.tags, self.linked, tuple(x.number for x in self.open if x.tag not in INLINE)))
+            blocks = [x for x in self.open if x.tag not in INLINE]
+            containers = next((k for k, x in enumerate(blocks) if x.tag in PARTS), len(blocks))
+            self.lines.append(Line(text, self.tags, self.linked, tuple(x.number for x in blocks), containers, any(x.tag in HEADINGS for x in blocks)))
         self.pieces, self.tags, self.linked = [], 0, 0
 
     def close_to(self, depth: int):
@@ -120,6 +133,8 @@ class LineParser(HTMLParser):
         self.open.append(Open(tag, self.count, outer.other or names_other(tag, attrs, outer.main), outer.main or tag in MAIN))
         if tag in MAIN:
             self.mains.add(self.count)
+        elif tag not in INLINE and tag not in HEADINGS and tag not in ("html", "body") and any(k in ("class", "id") and has_other_name(v) for k, v in attrs):
+            self.hinted.add(self.count)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -148,29 +163,66 @@ def smoothed(ratios: np.ndarray, radius: int = 2) -> np.ndarray:
     return np.convolve(np.pad(ratios, radius, mode="edge"), weights / weights.sum(), "valid")
 
 
+def text_ratios(lines: list[Line]) -> tuple[np.ndarray, float]:
+    """Smoothed text-to-tag ratios of lines, links not counted as text, and the threshold of running text."""
+    ratios = smoothed(np.array([(len(x.text) - x.linked) / max(x.tags, 1) for x in lines]))
+    return ratios, min(ratios.std(), ratios.max())
+
+
+def other_parts(lines: list[Line], hinted: set[int], mains: set[int]) -> tuple[set[int], set[int]]:
+    """Hinted elements that aren't running text either, and those that are.
+
+    Elements around an <article> or <main> are neither.  Those with a heading
+    go only if they are mostly links.
+    """
+    _, threshold = text_ratios(lines)
+    inside: dict[int, list[Line]] = {}
+    around = set()
+    for line in lines:
+        for k, number in enumerate(line.within):
+            if number in hinted:
+                inside.setdefault(number, []).append(line)
+                if not mains.isdisjoint(line.within[k + 1 :]):
+                    around.add(number)
+    low = set()
+    for number, own in inside.items():
+        size, linked = sum(len(x.text) for x in own), sum(x.linked for x in own)
+        if 2 * linked > size or not any(x.heading for x in own) and (size - linked) / max(sum(x.tags for x in own), 1) < threshold:
+            low.add(number)
+    return low - around, inside.keys() - low - around
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines, mains, doubtful = parser.lines, parser.mains, set()
+    if lines and parser.hinted:
+        low, doubtful = other_parts(lines, parser.hinted, mains)
+        lines = [x for x in lines if low.isdisjoint(x.within)] or lines
     if not lines:
         return ""
-    ratios = smoothed(np.array([(len(x.text) - x.linked) / max(x.tags, 1) for x in lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
+    ratios, threshold = text_ratios(lines)
+    content = [(x, len(x.text) * ratio) for x, ratio in zip(lines, ratios) if ratio >= threshold]
+    # Running text under a doubtful name locates the article only if it outweighs all other text,
+    # and not without a heading beside an <article> or <main> that has one.
+    sure = [(x, w) for x, w in content if doubtful.isdisjoint(x.within) or not mains.isdisjoint(x.within)]
+    titled = any(x.heading and not mains.isdisjoint(x.within) for x, _ in sure)
+    untitled = not any(x.heading and not doubtful.isdisjoint(x.within) and mains.isdisjoint(x.within) for x in lines)
+    if titled and untitled or 2 * sum(w for _, w in sure) >= sum(w for _, w in content):
+        content = sure or content
     weight: dict[int, int] = {}
-    for line, is_content in zip(lines, content):
-        for number in line.within:
-            weight[number] = weight.get(number, 0) + (len(line.text) if is_content else 0)
-    mains = [n for n in parser.mains if n in weight]
-    if mains:
-        region = max(mains, key=lambda n: (weight[n], n))
+    for line, _ in content:
+        for number in mains.intersection(line.within):
+            weight[number] = weight.get(number, 0) + len(line.text)
+    region = max(weight, key=lambda n: (weight[n], n), default=0)
+    if region and 2 * weight[region] >= sum(len(x.text) for x, _ in content):
         return "\n".join(x.text for x in lines if region in x.within)
-    total = sum(len(x.text) for x, c in zip(lines, content) if c)
-    region = max((n for n, w in weight.items() if w >= 0.8 * total), default=0)
-    kept = [x for x in lines if (not region or region in x.within) and 2 * x.linked <= len(x.text)]
-    return "\n".join(x.text for x in kept)
+    shared = set.intersection(*(set(x.within[: x.containers]) for x, _ in content))
+    region = max(shared, default=0)
+    return "\n".join(x.text for x in lines if (not region or region in x.within) and 2 * x.linked <= len(x.text))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -250,6 +250,26 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "<article><p>x<br>y</article>")] == ["", "", "", "x y"]
 
 
+def test_names_alone_remove_no_part_of_an_article():
+    long = "A paragraph of running text that goes on for quite a while, as they do. " * 3
+    text = long.strip()
+    page = f'<body><div class="has-sidebar"><article><h1>Title</h1><p>{long}<h2 id="discussion">Discussion</h2><p>{long}<section id="related-work"><h2>Related work</h2><p>{long}</section></article></div>'
+    assert html_text.main_text(page).split("\n") == ["Title", text, "Discussion", text, "Related work", text]
+    assert html_text.main_text(f'<body><div class="has-sidebar"><div><h1>Title</h1><p>{long}</div></div>') == f"Title\n{text}"
+
+
+def test_article_without_its_own_tag_is_whole():
+    long = "A paragraph of running text that goes on for quite a while, as they do. " * 9
+    page = f"<body><ul><li><a href=/a>one</a><li><a href=/b>two</a></ul><div><h1>Title</h1><p>{long}</p><p>A short closing one.</p></div>"
+    assert html_text.main_text(page) == f"Title\n{long.strip()}\nA short closing one."
+
+
+def test_running_text_outweighs_a_small_article_tag():
+    long = "A paragraph of running text that goes on for quite a while, as they do. " * 9
+    page = f"<body><div><h1>Title</h1><p>{long}</p><p>{long}</p></div><article><p>A teaser.</p></article>"
+    assert html_text.main_text(page).startswith(f"Title\n{long.strip()}\n{long.strip()}")
+
+
 def test_language_of_held_out_documents(spark, sf_dir, docs):
     known = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "lang")
     found = language.language_id(spark, sf_dir).where("held_out").join(known, "doc_id")
