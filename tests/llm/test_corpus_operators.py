@@ -192,6 +192,19 @@ def test_repeated_passages_are_found_and_others_left(docs):
     assert 21 in rows[210].earlier_docs
 
 
+def test_repeated_passages_reach_their_true_ends(spark):
+    rnd = random.Random(12)
+    prose = lambda n: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    passages = [prose(250) for _ in range(40)]
+    rows = [(k, prose(90) + "<" + p + ">" + prose(70)) for k, p in enumerate(passages)]
+    rows += [(100 + k, prose(60) + "[" + p + "]" + prose(80)) for k, p in enumerate(passages)]
+    rows += [(200, "A short text."), (201, "A short text."), (None, prose(300))]
+    found = {r.doc_id: r for r in chunks.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found.pop(201).spans == [[0, 13]]
+    assert set(found) == {100 + k for k in range(40)}
+    assert all(r.spans == [[61, 311]] and r.earlier_docs == [i - 100] for i, r in found.items())
+
+
 def test_language_model_scores(docs, texts):
     rows = {r.doc_id: r for r in hidden_markov.score_documents(docs, F.col("doc_id") % 3 == 0).collect()}
     words = {i: t.encode().lower().split() + ["end"] for i, t in texts.items()}
