@@ -8,6 +8,8 @@ independent of the session's ``spark.sql.mapKeyDedupPolicy``.  Like
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,38 +90,21 @@ def query_string_map(text: str) -> Column:
     return F.expr(query_string_map_sql(text))
 
 
-_NOT_BRACKET = r"[^\[\]{}]"
-_SPACE = r"\s"
-# A JSON string literal, as an unrolled loop so long strings never recurse deeply.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Key that closes the wrapper object around a JSON text; texts can't know it.
+_CLOSING_KEY = uuid.uuid4().hex
 
 
-def whole_object_sql(text: str, brackets_of: str = "{}") -> str:
-    """True when ``text`` is one JSON object (or array, for "[]") with nothing but white space after it.
+def strict_json_sql(text: str, kind: str) -> str:
+    """Read JSON text as Spark type ``kind``; NULL unless all of the text is one value of that kind.
 
     Spark's JSON readers accept a leading value and ignore what follows it.
-    With string literals collapsed, the text must end in the closing bracket,
-    and the first bracket must be closed only at the very end.
+    The text is therefore read as the first value of an object that goes on
+    with a key unknown to it: the parser reaches that key, as the second one,
+    only if the text is exactly one value.
     """
-    first, last = brackets_of
-
-    def body(s: str) -> str:
-        brackets = f"regexp_replace({s}, {raw(_NOT_BRACKET)}, '')"
-        d, c = fresh("d"), fresh("c")
-        step = (
-            f"CASE WHEN {d} < 0 THEN {d} "
-            f"WHEN {c} IN ('{{', '[') THEN {d} + 1 "
-            f"WHEN {d} = 1 THEN -1 ELSE {d} - 1 END"
-        )
-
-        def depth(b: str) -> str:
-            inner = f"slice(split({b}, ''), 1, greatest(length({b}) - 1, 0))"
-            return f"aggregate({inner}, 0, ({d}, {c}) -> {step})"
-
-        return f"(startswith({s}, '{first}') AND endswith({s}, '{last}') AND {let_sql(brackets, depth)} = 1)"
-
-    collapsed = f"regexp_replace(regexp_replace({text}, {raw(_JSON_STRING)}, '\"\"'), {raw(_SPACE)}, '')"
-    return let_sql(collapsed, body)
+    wrapped = f"""concat('{{"text":', {text}, ',"{_CLOSING_KEY}":null}}')"""
+    parsed = f"from_json({wrapped}, 'map<string,{kind}>', map('allowSingleQuotes', 'false'))"
+    return let_sql(parsed, lambda w: f"CASE WHEN size({w}) = 2 AND map_keys({w})[1] = '{_CLOSING_KEY}' THEN {w}['text'] END")
 
 
 def json_object_map_sql(text: str) -> str:
@@ -130,16 +115,15 @@ def json_object_map_sql(text: str) -> str:
     value; keys whose last value is null are left out.
     """
 
-    def parse(t: str) -> str:
-        def build(m: str) -> str:
-            e = fresh("e")
-            last = last_wins_entries_sql(f"map_entries({m})")
-            entries = f"filter({last}, {e} -> {e}.value IS NOT NULL)"
-            return f"CASE WHEN {m} IS NOT NULL AND {whole_object_sql(t)} THEN map_from_entries({entries}) END"
-
-        return let_sql(f"from_json({t}, '{TEXT_MAP}', map('allowSingleQuotes', 'false'))", build)
+    def build(m: str) -> str:
+        k, v, e = fresh("k"), fresh("x"), fresh("e")
+        last = f"map_from_entries(filter({last_wins_entries_sql(f'map_entries({m})')}, {e} -> {e}.value IS NOT NULL))"
+        return (
+            f"CASE WHEN size(array_distinct(map_keys({m}))) < size({m}) THEN {last} "
+            f"WHEN exists(map_values({m}), {v} -> {v} IS NULL) THEN map_filter({m}, ({k}, {v}) -> {v} IS NOT NULL) ELSE {m} END"
+        )
 
-    return let_sql(text, parse)
+    return let_sql(strict_json_sql(text, TEXT_MAP), build)
 
 
 def json_object_map(text: str) -> Column:

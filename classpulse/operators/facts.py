@@ -10,13 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from classpulse.functions.maps import whole_object_sql
+from classpulse.functions.maps import strict_json_sql
 from classpulse.functions.timefmt import millis_text_to_timestamp
 from classpulse.operators.barrier import with_columns_once
 
-CORRUPT = "_corrupt_record"
 # Keys read from decoded events by the metric jobs.
 FACT_KEYS = (
     "nginx_ip", "nginx_time", "uid", "institution_id", "platform",
@@ -26,19 +24,15 @@ INT_KEYS = ("institution_id", "platform", "play_type")
 TEXT_KEYS = ("action", "role", "uid", "stream_id")
 
 
-def text_struct(keys: tuple[str, ...]) -> T.StructType:
-    return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())])
-
-
 def bind_json(lines: DataFrame, keys: tuple[str, ...], value_col: str = "value") -> DataFrame:
     """Add struct column ``rec`` holding ``keys`` as text, and ``is_object``.
 
     Values keep their JSON text (numbers as written, objects compact); absent
     keys and JSON nulls are NULL; a repeated key keeps its last value.
     """
-    rec = F.from_json(F.col(value_col), text_struct(keys), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    is_object = F.col("rec").isNotNull() & F.col("rec")[CORRUPT].isNull() & F.expr(whole_object_sql(value_col))
-    return with_columns_once(lines, {"rec": rec}).withColumn("is_object", is_object)
+    record = f"struct<{','.join(f'{k}:string' for k in keys)}>"
+    rec = F.expr(strict_json_sql(value_col, record))
+    return with_columns_once(lines, {"rec": rec}).withColumn("is_object", F.col("rec").isNotNull())
 
 
 def typed_int(col: Column) -> Column:

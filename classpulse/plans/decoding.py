@@ -14,6 +14,7 @@ from classpulse.functions.cipher import base64_lines_sql, encrypt_zero_padded_sq
 from classpulse.functions.text import split_keep_trailing, trim_control
 from classpulse.functions.timefmt import local_date, parse_log_time
 from classpulse.operators import access_log as al
+from classpulse.operators.barrier import with_columns_once
 from classpulse.operators.decode import (
     body_attributes_sql,
     data_is_object_sql,
@@ -90,7 +91,7 @@ def decrypt_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plaintext of encrypted ``data`` payloads of POST bodies; NULL where decryption fails."""
     s = decode_settings(spark)
     posts = _unescaped(spark, base_dir).where(F.col("nginx_http_type") == "POST")
-    bodies = posts.select("value", F.expr(body_attributes_sql("nginx_body"))["data"].alias("data"))
+    bodies = with_columns_once(posts, {"data": F.expr(body_attributes_sql("nginx_body"))["data"]}).select("value", "data")
     payloads = bodies.where(F.col("data").isNotNull() & ~F.expr(data_is_object_sql("data")))
     plaintext = F.expr(envelope_plaintext_sql("data", s.cipher_key, s.cipher_iv))
     return payloads.select("value", "data", plaintext.alias("plaintext"))

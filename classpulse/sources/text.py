@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from classpulse.functions.maps import whole_object_sql
-
+from classpulse.functions.maps import strict_json_sql
 from classpulse.functions.text import trim_control_sql
 
 
@@ -58,5 +57,4 @@ def parse_json_arrays(df: DataFrame, col: str = "arr_text", out: str = "items")
 
     Strings stay as they are, numbers keep their JSON text and JSON null is NULL.
     """
-    items = F.from_json(F.col(col), "array<string>", {"allowSingleQuotes": "false"})
-    return df.withColumn(out, F.when(F.expr(whole_object_sql(f"`{col}`", "[]")), items))
+    return df.withColumn(out, F.expr(strict_json_sql(f"`{col}`", "array<string>")))

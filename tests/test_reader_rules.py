@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from classpulse.functions.maps import json_object_map
 from classpulse.functions.net import ipv4_to_long
 from classpulse.functions.timefmt import iso_millis_text, millis_text_to_timestamp
+from classpulse.operators.facts import bind_json
 from classpulse.sources.text import parse_json_arrays
 from classpulse.streaming.dedupe import dedupe_messages
 
@@ -18,6 +19,17 @@ def test_json_objects_are_read_strictly(spark):
     assert got == [{"a": "b"}, None, None, {}, {"a": "2"}, None]
 
 
+def test_texts_that_only_start_or_end_as_objects_are_malformed(spark):
+    rows = ['{"a":1},"x":{"b":2}', '{"a":1}} {"b":2', '{"a":1}}', '{"a":1},{"b":2}', "null", "5", '"x"', "", "{", '{"a":', None, "[{}]"]
+    whole = ['{"text":{"a":null}}', ' \t{"a":1}\n', "{}"]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows + whole)], "i int, value string")
+    got = [r.m for r in df.select("i", json_object_map("value").alias("m")).orderBy("i").collect()]
+    assert got == [None] * len(rows) + [{"text": '{"a":null}'}, {"a": "1"}, {}]
+    bound = bind_json(df, ("a", "text")).orderBy("i").collect()
+    assert [r.is_object for r in bound] == [False] * len(rows) + [True] * 3
+    assert [tuple(r.rec) for r in bound[-3:]] == [(None, '{"a":null}'), ("1", None), (None, None)]
+
+
 def test_json_arrays_are_read_strictly(spark):
     rows = ['["a", 1, null]', '["a"] x', "['a']", '{"a":1}', "[]", None]
     df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, arr_text string")
