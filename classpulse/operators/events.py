@@ -39,7 +39,11 @@ def normalized_requests(lines: DataFrame, code_maps: DataFrame, settings: Decode
     Columns of ``lines`` other than ``value`` (e.g. ``dt``, ``host``, Kafka
     coordinates) are carried through.
     """
-    requests = accepted_requests(lines)
+    return normalize_requests(accepted_requests(lines), code_maps, settings)
+
+
+def normalize_requests(requests: DataFrame, code_maps: DataFrame, settings: DecodeSettings) -> DataFrame:
+    """Parsed request columns with cleaned ``attrs`` and every normalized field."""
     decoded = clean_attribute_values(with_request_attributes(requests, settings.cipher_key, settings.cipher_iv))
     decoded = decoded.withColumn("uid", resolve_uid(settings.uid_max_chars))
     decoded = lookup_platform(lookup_institution(decoded, code_maps), code_maps)

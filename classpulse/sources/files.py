@@ -1,37 +1,10 @@
-"""File sinks and sources: JSON lines, schema-merged Parquet partitions, literal tables."""
+"""Parquet folders whose partitions have schemas of their own."""
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def write_json_lines(docs: DataFrame, out_dir: str, col: str = "json") -> str:
-    """Write one JSON document per line into a new run folder under ``out_dir``.
-
-    Each run gets its own ``run=<id>`` folder (written, never overwritten) and
-    ``out_dir/_latest`` records it, so re-running a day replaces what readers
-    see (``read_latest_lines``) without deleting the earlier output.
-    """
-    spark = docs.sparkSession
-    run = "r" + uuid.uuid4().hex
-    path = os.path.join(out_dir, f"run={run}")
-    docs.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
-    now = _dt.datetime.now(_dt.timezone.utc)
-    spark.createDataFrame([(run, now)], "run string, written_at timestamp").write.mode("append").parquet(
-        os.path.join(out_dir, "_latest")
-    )
-    return path
-
-
-def read_latest_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The text lines of the newest run written by ``write_json_lines``."""
-    run = spark.read.parquet(os.path.join(out_dir, "_latest")).agg(F.max_by("run", "written_at")).first()[0]
-    return spark.read.text(os.path.join(out_dir, f"run={run}"))
 
 
 def write_keyed_part(df: DataFrame, root: str, key_col: str, key) -> None:

@@ -21,6 +21,8 @@ import datetime as _dt
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,16 +58,20 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 # ------------------------------------------------------------------ daily tables
 
 
-def publish_partitions(df: DataFrame, table_dir: str, partition_col: str = "dt", parts: tuple[str, ...] = ()) -> str:
+def publish_partitions(
+    df: DataFrame, table_dir: str, partition_col: str = "dt", parts: tuple[str, ...] = (), within: tuple[str, ...] = (),
+    format: str = "parquet",
+) -> str:
     """Write ``df`` as a new run of the ``partition_col`` partitions it holds; returns the run id.
 
-    ``parts`` names partitions that the run replaces even if it has no rows for them.
+    ``parts`` names partitions that the run replaces even if it has no rows for
+    them; ``within`` names columns that split each partition into folders.
     """
     spark = df.sparkSession
     run = "r" + uuid.uuid4().hex
     folder = os.path.join(table_dir, f"run={run}")
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
-    written = spark.read.schema(df.schema).parquet(folder).select(F.col(partition_col).cast("string")).distinct().collect()
+    df.write.mode("errorifexists").partitionBy(partition_col, *within).format(format).save(folder)
+    written = spark.read.schema(df.schema).format(format).load(folder).select(F.col(partition_col).cast("string")).distinct().collect()
     held = {r[0] if r[0] is not None else "" for r in written} | set(parts)
     now = _dt.datetime.now(_dt.timezone.utc)
     log = spark.createDataFrame([(p, run, now) for p in sorted(held)], RUN_LOG_SCHEMA)
@@ -78,14 +84,19 @@ def is_published(spark: SparkSession, table_dir: str) -> bool:
     return not _read_or_empty(spark, os.path.join(table_dir, "_runs"), RUN_LOG_SCHEMA).isEmpty()
 
 
-def read_partitions(spark: SparkSession, table_dir: str, partition_col: str = "dt") -> DataFrame:
-    """The table as it stands: for every partition value, the rows of its newest run."""
+def read_partitions(spark: SparkSession, table_dir: str, partition_col: str = "dt", format: str = "parquet") -> DataFrame:
+    """The table as it stands: for every partition value, the rows of its newest run.
+
+    The log has one row per run and partition.  What it says becomes a filter
+    on partition columns, so that superseded folders aren't read.
+    """
     log = _read_or_empty(spark, os.path.join(table_dir, "_runs"), RUN_LOG_SCHEMA)
-    current = log.groupBy("part").agg(F.max_by("run", "written_at").alias("_run"))
-    rows = spark.read.option("basePath", table_dir).parquet(os.path.join(table_dir, "run=*"))
-    keyed = rows.withColumn("_part", F.coalesce(F.col(partition_col).cast("string"), F.lit("")))
-    cond = (F.col("_part") == F.col("part")) & (F.col("run") == F.col("_run"))
-    return keyed.join(current, cond, "left_semi").drop("_part", "run")
+    newest = log.groupBy("part").agg(F.max_by("run", "written_at").alias("run"))
+    current = {r.run: r.parts for r in newest.groupBy("run").agg(F.collect_list("part").alias("parts")).collect()}
+    rows = spark.read.format(format).option("basePath", table_dir).load([os.path.join(table_dir, f"run={run}") for run in current])
+    part = F.coalesce(F.col(partition_col).cast("string"), F.lit(""))
+    kept = [(F.col("run") == run) & part.isin(parts) for run, parts in current.items()]
+    return rows.where(reduce(or_, kept)).drop("run")
 
 
 # ----------------------------------------------------------- accumulated tables

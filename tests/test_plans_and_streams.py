@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from classpulse.plans import decoding, events, metrics, relational
 from classpulse.plans.common import decode_settings
-from classpulse.sources.files import read_latest_lines
 from classpulse.sources.tables import read_table
 from classpulse.streaming.decode_stream import STREAM_EVENT_COLUMNS, decode_messages, start_decode_to_files
 from classpulse.streaming.index_daily import index_documents
@@ -74,15 +73,3 @@ def test_indexing_twice_gives_the_same_documents(spark, tiny_dir):
     again = index_documents(lines.unionByName(lines), "2024-03-17").where("is_object").drop("is_object").distinct()
     assert sorted(docs.collect()) == sorted(again.collect())
     assert docs.count() == docs.select("index_name", "doc_id").distinct().count()
-
-
-def test_decode_job_writes_json_lines(spark, tiny_dir):
-    import json
-
-    out = tempfile.mkdtemp(prefix="decoded-") + "/day"
-    n = decoding.decode_access_logs_to_files(spark, tiny_dir, out, "2024-03-10")
-    again = decoding.decode_access_logs_to_files(spark, tiny_dir, out, "2024-03-10")
-    assert n == again == decoding.decode_access_logs(spark, tiny_dir, "2024-03-10").count()
-    first = json.loads(read_latest_lines(spark, out).first()[0])
-    assert read_latest_lines(spark, out).count() == n
-    assert all(isinstance(v, str) for v in first.values())
