@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classpulse.functions.timefmt import MISSING_TIME_MS, SENTINEL_TS
+from classpulse.operators.skew import join_hot_keys
 from classpulse.settings import MetricSettings
 
 DAILY_INSTITUTION_COLUMNS = [
@@ -237,14 +238,24 @@ def viewer_facts(facts: DataFrame, s: MetricSettings) -> DataFrame:
 
 
 def student_lesson_day(facts: DataFrame, s: MetricSettings) -> DataFrame:
-    """Per (day, institution, stream, student, platform): entry, exit, plays, time and latest address."""
-    v = viewer_facts(facts, s)
-    return v.groupBy("dt", "institution_id", "stream_id", F.col("uid").alias("student_id"), "platform").agg(
-        F.min(F.when(_action("startplay"), F.col("event_time"))).alias("first_enter_time"),
-        F.max("event_time").alias("last_exit_time"),
-        _count_if(_action("startplay")).alias("enter_num"),
-        _listen(F.lit(True), s).alias("listen_time"),
-        F.max(F.struct("event_time", "nginx_ip"))["nginx_ip"].alias("last_ip"),
+    """Per (day, institution, stream, student, platform): entry, exit, plays, time and latest address.
+
+    Events are first hashed together by address; only these few rows are
+    sorted to find the latest address.
+    """
+    keys = ["dt", "institution_id", "stream_id", "student_id", "platform"]
+    by_address = viewer_facts(facts, s).withColumnRenamed("uid", "student_id").groupBy(*keys, "nginx_ip").agg(
+        F.min(F.when(_action("startplay"), F.col("event_time"))).alias("entered"),
+        F.max("event_time").alias("left"),
+        _count_if(_action("startplay")).alias("entries"),
+        _listen(F.lit(True), s).alias("listened"),
+    )
+    return by_address.groupBy(*keys).agg(
+        F.min("entered").alias("first_enter_time"),
+        F.max("left").alias("last_exit_time"),
+        F.sum("entries").alias("enter_num"),
+        F.sum("listened").alias("listen_time"),
+        F.max(F.struct("left", "nginx_ip"))["nginx_ip"].alias("last_ip"),
     )
 
 
@@ -383,24 +394,24 @@ def teacher_day(facts: DataFrame, lessons: DataFrame, s: MetricSettings) -> Data
     Teaching time sums whole seconds from each ``startpublish`` to the
     teacher's next start or stop on that stream, if that is a ``stoppublish``.
     Other actions and events without a real time don't count between them; at
-    the same instant a start comes before a stop.  The audience comes from viewer events on
-    the streams lesson_dim assigns to the teacher; viewer events are first
-    reduced to one row per (day, institution, stream, viewer) so the join with
-    the lesson assignments never sees raw events of a hot stream.
+    the same instant a start comes before a stop.  Only starts and stops are
+    put in order; other events are counted before.  The audience comes from
+    viewer events on the streams lesson_dim assigns to the teacher; they are first
+    reduced to one row per (day, institution, stream, viewer), and a stream
+    watched by many is spread over several tasks for the join.
     """
-    teach = facts.where(is_publisher(s) & (F.col("uid") != "-")).select(
-        "dt", F.col("uid").alias("id"), "institution_id", "stream_id", "action", "event_time"
-    )
-    publishes = F.col("action").isin("startpublish", "stoppublish") & (F.unix_millis("event_time") != MISSING_TIME_MS)
-    teach = teach.withColumn("_publishes", publishes)
-    w = Window.partitionBy("dt", "id", "institution_id", "stream_id", "_publishes").orderBy("event_time", "action")
-    teach = teach.withColumns({"_next_action": F.lead("action").over(w), "_next_time": F.lead("event_time").over(w)})
-    taught = (
-        F.col("_publishes") & _action("startpublish") & (F.col("_next_action") == "stoppublish")
+    at = F.when(
+        F.col("action").isin("startpublish", "stoppublish") & (F.unix_millis("event_time") != MISSING_TIME_MS), F.col("event_time")
     )
-    seconds = F.floor((F.unix_millis("_next_time") - F.unix_millis("event_time")) / 1000)
-    teacher_rows = teach.groupBy("dt", "id", "institution_id").agg(
-        _count_if(_action("startpublish")).alias("lesson_num"),
+    keys = ["dt", "id", "institution_id"]
+    teach = facts.where(is_publisher(s) & (F.col("uid") != "-")).withColumnRenamed("uid", "id")
+    teach = teach.groupBy(*keys, "stream_id", "action", at.alias("at")).agg(F.count("*").alias("events"))
+    w = Window.partitionBy(*keys, "stream_id", F.col("at").isNull()).orderBy("at", "action")
+    teach = teach.withColumns({"_next_action": F.lead("action").over(w), "_next_at": F.lead("at").over(w)})
+    taught = F.col("at").isNotNull() & _action("startpublish") & (F.col("_next_action") == "stoppublish")
+    seconds = F.floor((F.unix_millis("_next_at") - F.unix_millis("at")) / 1000)
+    teacher_rows = teach.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(_action("startpublish"), F.col("events"))), F.lit(0)).alias("lesson_num"),
         F.count_distinct(F.when(_action("startpublish"), F.col("stream_id"))).alias("lesson_distinct_num"),
         F.coalesce(F.sum(F.when(taught, seconds)), F.lit(0)).cast("bigint").alias("lesson_time"),
     )
@@ -413,7 +424,7 @@ def teacher_day(facts: DataFrame, lessons: DataFrame, s: MetricSettings) -> Data
         _count_if(_action("heartbeat") & (F.col("play_type") == 2)).alias("vod_beats"),
     )
     assigned = lessons.where(F.col("teacher_id").isNotNull()).select("institution_id", "stream_id", "teacher_id").distinct()
-    audience = per_viewer.join(assigned, ["institution_id", "stream_id"]).groupBy(
+    audience = join_hot_keys(per_viewer, assigned, ["institution_id", "stream_id"], "uid", lessons.count()).groupBy(
         "dt", F.col("teacher_id").alias("id"), "institution_id"
     ).agg(
         F.count_distinct("uid").alias("student_num"),

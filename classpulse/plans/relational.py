@@ -86,24 +86,19 @@ def register_sum_product(spark: SparkSession) -> None:
 def udaf_sum_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grouped sum of price times quantity through the registered SUMPRODUCT aggregate.
 
-    A vectorized aggregate has no map-side combine of its own, so the SQL
-    gives it one: SUMPRODUCT runs per (group, input partition), whose size the
-    file split bounds, and a built-in SUM merges the partial results.  A group
-    holding most of the table is thus never gathered into one task.
+    A vectorized aggregate has no map-side combine of its own, so the SQL gives
+    it one: the built-in SUM adds up each input split, and SUMPRODUCT merges
+    the splits of a group, one row each.
     """
     register_sum_product(spark)
     read_table(spark, base_dir, "lineitem").createOrReplaceTempView("lineitem")
     return spark.sql(
         """
-        SELECT l_returnflag, COALESCE(SUM(part), 0.0) AS sumproduct
+        SELECT l_returnflag, COALESCE(SUMPRODUCT(part, 1.0D), 0.0) AS sumproduct
         FROM (
-            SELECT l_returnflag, SUMPRODUCT(price, quantity) AS part
-            FROM (
-                SELECT l_returnflag, CAST(l_extendedprice AS DOUBLE) AS price,
-                       CAST(l_quantity AS DOUBLE) AS quantity, spark_partition_id() AS split
-                FROM lineitem
-            )
-            GROUP BY l_returnflag, split
+            SELECT l_returnflag, SUM(CAST(l_extendedprice AS DOUBLE) * CAST(l_quantity AS DOUBLE)) AS part
+            FROM lineitem
+            GROUP BY l_returnflag, spark_partition_id()
         )
         GROUP BY l_returnflag
         """
