@@ -13,11 +13,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from classpulse.operators.events import decode_events, event_json, with_es_time
 from classpulse.plans.common import decode_settings, scratch_dir
+from classpulse.settings import DecodeSettings
 from classpulse.sources.tables import read_table, table_path
-from classpulse.streaming.sources import parquet_file_stream, run_available
+from classpulse.streaming.sources import BATCH_INTERVAL, KafkaTopic, MessageFolder, message_writer, read_messages, run_available
 
 KAFKA_COLUMNS = ("kafka_partition", "kafka_offset")
 STREAM_EVENT_COLUMNS = [
@@ -37,21 +39,25 @@ def published_value(events: DataFrame) -> DataFrame:
     return event_json(events, extra=("es_time",)).withColumn("value", F.col("json")).drop("json")
 
 
-def start_decode_to_files(spark: SparkSession, messages: DataFrame, code_maps: DataFrame, out_dir: str,
-                          checkpoint: str, settings=None, available_now: bool = True):
-    """Decode a message stream into Parquet event files plus their JSON message text."""
+def start_decoder(
+    spark: SparkSession, source: KafkaTopic | MessageFolder, sink: KafkaTopic | MessageFolder, code_maps: DataFrame, checkpoint: str,
+    settings: DecodeSettings | None = None, available_now: bool = False,
+) -> StreamingQuery:
+    """Decode messages from a topic or folder and publish the events to another, every five seconds.
+
+    With ``available_now`` the stream ends when it has caught up.  To run it as
+    a service, pass the query to ``run_until_stopped``.
+    """
     settings = settings or decode_settings(spark)
-    events = published_value(decode_messages(spark, messages, code_maps, settings))
-    writer = events.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    if available_now:
-        return run_available(writer)
-    return writer.trigger(processingTime="5 seconds").start()
+    events = published_value(decode_messages(spark, read_messages(spark, source), code_maps, settings))
+    writer = message_writer(events, sink, checkpoint)
+    return run_available(writer) if available_now else writer.trigger(processingTime=BATCH_INTERVAL).start()
 
 
 def decode_beacon_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Run the streaming decoder over the landed beacon messages and return the published events."""
     work = scratch_dir(spark, "decode_beacon_stream")
-    out_dir, checkpoint = os.path.join(work, "events"), os.path.join(work, "checkpoint")
-    messages = parquet_file_stream(spark, table_path(base_dir, "beacon_messages"), max_files_per_trigger)
-    start_decode_to_files(spark, messages, read_table(spark, base_dir, "code_maps"), out_dir, checkpoint)
-    return spark.read.parquet(out_dir).select(*STREAM_EVENT_COLUMNS)
+    source = MessageFolder(table_path(base_dir, "beacon_messages"), max_files_per_trigger)
+    sink = MessageFolder(os.path.join(work, "events"))
+    start_decoder(spark, source, sink, read_table(spark, base_dir, "code_maps"), os.path.join(work, "checkpoint"), available_now=True)
+    return spark.read.parquet(sink.path).select(*STREAM_EVENT_COLUMNS)

@@ -14,13 +14,15 @@ Two transports are supported:
 from __future__ import annotations
 
 import os
+import signal
+import threading
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Micro-batch interval of the long-running streams.
 BATCH_INTERVAL = "5 seconds"
@@ -33,6 +35,31 @@ class KafkaTopic:
     max_offsets_per_trigger: int = 12_000_000
 
 
+@dataclass(frozen=True)
+class MessageFolder:
+    """A folder (or one file) of landed messages in Parquet."""
+
+    path: str
+    max_files_per_trigger: int = 1000
+
+
+def read_messages(spark: SparkSession, source: KafkaTopic | MessageFolder) -> DataFrame:
+    """Stream messages from a topic or from a folder."""
+    if isinstance(source, KafkaTopic):
+        return kafka_messages(spark, source)
+    return parquet_file_stream(spark, source.path, source.max_files_per_trigger)
+
+
+def message_writer(messages: DataFrame, sink: KafkaTopic | MessageFolder, checkpoint: str) -> DataStreamWriter:
+    """Publish a ``value`` column: keyless to a topic (lz4, acknowledged by all replicas), or with all columns to a folder."""
+    if isinstance(sink, KafkaTopic):
+        options = {"kafka.bootstrap.servers": sink.servers, "topic": sink.topic, "kafka.compression.type": "lz4", "kafka.acks": "all"}
+        writer = messages.select("value").writeStream.format("kafka").options(**options)
+    else:
+        writer = messages.writeStream.format("parquet").option("path", sink.path)
+    return writer.option("checkpointLocation", checkpoint)
+
+
 def kafka_messages(spark: SparkSession, src: KafkaTopic) -> DataFrame:
     """Raw topic messages as (topic, kafka_partition, kafka_offset, kafka_time, value)."""
     raw = (
@@ -64,19 +91,20 @@ def parquet_file_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def publish_kafka(events_json: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
-    """Publish a ``value`` column as keyless messages (lz4, acknowledged by all replicas)."""
-    return (
-        events_json.select("value")
-        .writeStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .option("kafka.compression.type", "lz4")
-        .option("kafka.acks", "all")
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=BATCH_INTERVAL)
-        .start()
-    )
+def stop_on_signal() -> threading.Event:
+    """An event that is set when the process is asked to end (SIGTERM or SIGINT)."""
+    stop = threading.Event()
+    for number in (signal.SIGTERM, signal.SIGINT):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
+def run_until_stopped(query: StreamingQuery, stop: threading.Event, poll_seconds: float = 0.5) -> None:
+    """Keep a stream running until ``stop`` is set, then let its batch finish; a failed stream raises its error."""
+    while query.isActive and not stop.wait(poll_seconds):
+        pass
+    stop_gracefully(query)
+    query.awaitTermination()
 
 
 def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.5, timeout_seconds: float = 600) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from classpulse.plans import decoding, events, metrics, relational
 from classpulse.plans.common import decode_settings
 from classpulse.sources.tables import read_table
-from classpulse.streaming.decode_stream import STREAM_EVENT_COLUMNS, decode_messages, start_decode_to_files
+from classpulse.streaming.decode_stream import STREAM_EVENT_COLUMNS, decode_messages, start_decoder
 from classpulse.streaming.index_daily import index_documents
+from classpulse.streaming.sources import MessageFolder
 
 
 def plan_text(df):
@@ -47,16 +48,14 @@ def test_decode_stream_resumes_without_loss_or_repeats(spark, tiny_dir):
     inbox, out, ckpt = (os.path.join(work, x) for x in ("inbox", "out", "ckpt"))
     messages = read_table(spark, tiny_dir, "beacon_messages")
     code_maps = read_table(spark, tiny_dir, "code_maps")
-    messages.where(F.col("kafka_partition") < 6).write.parquet(os.path.join(inbox, "part=a"))
-    schema = messages.schema
+    messages.where(F.col("kafka_partition") < 6).write.parquet(inbox)
 
     def run():
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(inbox, "*"))
-        start_decode_to_files(spark, stream, code_maps, out, ckpt)
+        start_decoder(spark, MessageFolder(inbox, 1), MessageFolder(out), code_maps, ckpt, available_now=True)
 
     run()
     first = spark.read.parquet(out).count()
-    messages.where(F.col("kafka_partition") >= 6).write.parquet(os.path.join(inbox, "part=b"))
+    messages.where(F.col("kafka_partition") >= 6).write.mode("append").parquet(inbox)
     run()
     run()
     resumed = spark.read.parquet(out).select(*STREAM_EVENT_COLUMNS)
