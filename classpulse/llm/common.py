@@ -28,6 +28,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, column: str) -> DataFrame:
+    """Write the rows with a number each, so that rows that share an id, or have none, stay apart."""
+    return written(docs.withColumn(column, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def ids_and_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only (doc_id long, text string); other columns, whatever their names, stay behind."""
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))

@@ -10,6 +10,7 @@ bound are verified by an alignment restricted to them.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,14 +24,23 @@ Q = 8
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 ITEM_BYTES = 4 << 20  # benchmark text compared with the documents in one pass
 WINDOW = 1 << 18  # characters of a document looked at together
+HITS = 1 << 20  # pairs of equal q-grams held at a time
 
 
-def normalized(text: str | None) -> bytes:
-    """Lower case with single spaces; one byte per character, other scripts' characters hashed to a byte."""
-    line = " ".join((text or "").lower().split())
+def normalized(text: str | None) -> str:
+    """Lower case with single spaces."""
+    return " ".join((text or "").lower().split())
+
+
+def code_points(line: str) -> np.ndarray:
+    return np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def one_byte_each(line: str) -> bytes:
+    """One byte per character, other scripts' characters hashed to a byte; equal texts stay equal."""
     if line.isascii():
         return line.encode()
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = code_points(line)
     return np.where(codes < 128, codes, 128 + codes % 127).astype(np.uint8).tobytes()
 
 
@@ -61,18 +71,22 @@ class PassageIndex:
     place: np.ndarray
     maybe: np.ndarray
     edit_share: float
+    exact: list[tuple[re.Pattern, list[tuple[int, str]]]]
 
     @classmethod
     def build(cls, rows: list[tuple[int, str]], edit_share: float) -> PassageIndex:
         rows = [(k, x) for k, t in rows if (x := normalized(t))]
-        parts = [grams(x) for _, x in rows]
+        short = [[(k, x) for k, x in rows if len(x) == size] for size in range(1, Q)]
+        exact = [(re.compile(rf"(?<!\w)(?=({'|'.join(re.escape(x) for _, x in of)})(?!\w))"), of) for of in short if of]
+        rows = [(k, x) for k, x in rows if len(x) >= Q]
+        parts = [grams(one_byte_each(x)) for _, x in rows]
         gram = np.concatenate([*parts, np.empty(0, np.uint64)]).astype(np.uint64)
         item = np.repeat(np.arange(len(rows)), [len(p) for p in parts])
         place = np.concatenate([*(np.arange(len(p)) for p in parts), np.empty(0, np.int64)]).astype(np.int64)
         order = np.argsort(gram, kind="stable")
         maybe = np.zeros(1 << 22, bool)
         maybe[(gram * SPREAD >> np.uint64(42)).astype(np.int64)] = True
-        return cls([k for k, _ in rows], [np.frombuffer(x, np.uint8) for _, x in rows], gram[order], item[order], place[order], maybe, edit_share)
+        return cls([k for k, _ in rows], [code_points(x) for _, x in rows], gram[order], item[order], place[order], maybe, edit_share, exact)
 
     def budget(self, k: int) -> int:
         """Edits allowed in an item: a share of its length, but never so many that the q-gram bound says nothing."""
@@ -81,32 +95,50 @@ class PassageIndex:
 
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Items found in a text: (item id, edits, item length, end of the passage in the normalized text)."""
-        data, best = normalized(text), {}
+        line, best = normalized(text), {}
+        data = one_byte_each(line)
         longest = max((len(x) + 2 * self.budget(k) for k, x in enumerate(self.items)), default=0)
         for at in range(0, max(len(data), 1), WINDOW):
-            for k, edits, end in self._window(data[at : at + WINDOW + longest]):
+            for k, edits, end in self._window(data[at : at + WINDOW + longest], line[at : at + WINDOW + longest]):
                 if k not in best or edits < best[k][0]:
                     best[k] = (edits, at + end)
-        return [(self.ids[k], edits, len(self.items[k]), end) for k, (edits, end) in sorted(best.items())]
-
-    def _window(self, data: bytes):
+        found = [(self.ids[k], edits, len(self.items[k]), end) for k, (edits, end) in sorted(best.items())]
+        for pattern, items in self.exact:
+            ends = {}
+            for match in pattern.finditer(line):
+                ends.setdefault(match[1], match.end(1))
+            found += [(k, 0, len(x), ends[x]) for k, x in items if x in ends]
+        return found
+
+    def _hits(self, at: np.ndarray, first: np.ndarray, n: np.ndarray):
+        """Items and diagonals of equal q-grams, about HITS at a time, however often a text repeats itself."""
+        part = np.cumsum(n) // HITS
+        for begin, end in zip(*(np.searchsorted(part, np.unique(part), side) for side in ("left", "right"))):
+            own = n[begin:end]
+            nth = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own, own)
+            hit = np.repeat(first[begin:end], own) + nth
+            yield self.item[hit], np.repeat(at[begin:end], own) - self.place[hit]
+
+    def _window(self, data: bytes, line: str):
         here = grams(data)
         at = np.flatnonzero(self.maybe[(here * SPREAD >> np.uint64(42)).astype(np.int64)]) if len(here) else np.empty(0, np.int64)
         first, last = np.searchsorted(self.gram, here[at], "left"), np.searchsorted(self.gram, here[at], "right")
-        n = last - first
-        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        hit = np.repeat(first, n) + nth
-        item, diagonal = self.item[hit], np.repeat(at, n) - self.place[hit]
+        at, first, n = at[last > first], first[last > first], (last - first)[last > first]
+        if not len(at):
+            return
         budgets = np.array([self.budget(k) for k in range(len(self.items))], np.int64)
         needed = np.array([max(1, len(x) + 1 - Q - Q * b) for x, b in zip(self.items, budgets)], np.int64)
-        often = np.bincount(item, minlength=len(self.items)) >= needed
-        keep = often[item] if len(item) else np.empty(0, bool)
-        item, diagonal = item[keep], diagonal[keep]
-        width = np.maximum(budgets, 1)[item]
-        band = diagonal // width + (1 << 30)
-        keys, counts = np.unique(np.concatenate([item << 32 | band, item << 32 | band - 1]), return_counts=True)
-        text = np.frombuffer(data, np.uint8)
+        often = sum(np.bincount(item, minlength=len(self.items)) for item, _ in self._hits(at, first, n)) >= needed
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for item, diagonal in self._hits(at, first, n):
+            item, diagonal = item[often[item]], diagonal[often[item]]
+            band = diagonal // np.maximum(budgets, 1)[item] + (1 << 30)
+            new, more = np.unique(np.concatenate([item << 32 | band, item << 32 | band - 1]), return_counts=True)
+            keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, more]), len(keys)).astype(np.int64)
+        text = None
         for key in keys[counts >= needed[keys >> 32]].tolist():
+            text = code_points(line) if text is None else text
             k = key >> 32
             budget = int(budgets[k])
             start = ((key & 0xFFFFFFFF) - (1 << 30)) * max(budget, 1)
@@ -122,7 +154,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -
     One row per document and item, for the occurrence with the fewest edits.
     Case and white space don't count.  Every item is compared with every whole
     text, in passes over as many items as fit a fixed size.  Empty items and
-    NULL texts match nothing; an item shorter than a q-gram can't be searched.
+    NULL texts match nothing; an item shorter than a q-gram must occur as it
+    is, as whole words.  Rows with equal doc_ids are searched one by one.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0

@@ -11,24 +11,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.llm.common import read_documents, written
+from classpulse.llm.common import numbered, read_documents, written
 from classpulse.llm.decontaminate import find_leaks
 from classpulse.llm.language import keep_identified, learn_languages
 from classpulse.llm.packing import pack_documents
 from classpulse.llm.simhash import near_duplicate_groups
 from classpulse.llm.suffix_dedup import cut_repeats
 
+ROW = "_pipeline_row"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, learning languages from the labelled ones."""
     return keep_identified(docs, learn_languages(docs))
 
 
+def _without(docs: DataFrame, found: DataFrame, job: str) -> DataFrame:
+    """Numbered documents less those whose number is among the found doc_ids."""
+    found = written(found.select(F.col("doc_id").alias(ROW)).distinct(), job)
+    return docs.join(found, ROW, "left_anti").drop(ROW)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    later = written(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each near-duplicate group, in the order of the table.
+
+    Documents are told apart by row, so that equal ones leave one copy and
+    others stay, whatever their doc_ids.
+    """
+    docs = numbered(docs, ROW)
+    groups = near_duplicate_groups(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    return _without(docs, groups.where("doc_id != component_id"), "near-duplicates")
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +49,10 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; others with the same doc_id stay."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    leaks = written(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    docs = numbered(docs, ROW)
+    return _without(docs, find_leaks(docs.select(F.col(ROW).alias("doc_id"), "text"), benchmark), "leaks")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
