@@ -6,7 +6,8 @@ the two is high in running text and low in menus and lists of links.  Lines
 above a threshold locate the article: an <article> or <main> that holds most of
 them, or else the smallest container of them all.  All its lines are kept, apart
 from menus, scripts and the like.  Classes and ids that name another part of a
-page (adverts, notices, comments) are hints: such a part goes if its ratio is low.
+page (adverts, notices) are hints: such a part goes if its ratio is low.  Forms and
+reader comments go unless the article is inside them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Parts of a text, which never hold a whole article.
 PARTS = HEADINGS | set("p li dt dd ul ol dl blockquote pre figure figcaption address table caption thead tbody tfoot tr td th".split())
 OTHER = set(
-    "head script style noscript template nav footer aside form menu button select option textarea iframe object svg "
+    "head script style noscript template nav footer aside menu button select option textarea iframe object svg "
     "canvas audio video dialog".split()
 )
 CLOSES_P = set(
@@ -46,6 +47,7 @@ OTHER_NAMES = set(
     "alert popup modal overlay dialog comment comments disqus respond replies reply discussion share sharing social related "
     "recommended newsletter subscribe subscription signup login search widget contentinfo complementary".split()
 )
+COMMENT_NAMES = set("comment comments disqus respond replies".split())
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -57,6 +59,7 @@ class Line:
     within: tuple[int, ...]
     containers: int  # so many of these, from the outermost, can hold an article
     heading: bool
+    paragraph: bool
 
 
 @dataclass
@@ -83,8 +86,8 @@ def names_other(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) ->
     return False
 
 
-def has_other_name(value: str | None) -> bool:
-    return bool(value) and not OTHER_NAMES.isdisjoint(x.lower() for x in NAME.findall(value))
+def has_other_name(value: str | None, names: set[str] = OTHER_NAMES) -> bool:
+    return bool(value) and not names.isdisjoint(x.lower() for x in NAME.findall(value))
 
 
 class LineParser(HTMLParser):
@@ -96,6 +99,7 @@ class LineParser(HTMLParser):
         self.open: list[Open] = []
         self.mains: set[int] = set()
         self.hinted: set[int] = set()  # blocks whose class or id names another part of a page
+        self.asides: set[int] = set()  # forms and reader comments: not part of an article unless they hold all of it
         self.pieces: list[str] = []
         self.tags = self.linked = self.count = 0
 
@@ -104,7 +108,7 @@ class LineParser(HTMLParser):
         if text:
             blocks = [x for x in self.open if x.tag not in INLINE]
             containers = next((k for k, x in enumerate(blocks) if x.tag in PARTS), len(blocks))
-            self.lines.append(Line(text, self.tags, self.linked, tuple(x.number for x in blocks), containers, any(x.tag in HEADINGS for x in blocks)))
+            self.lines.append(Line(text, self.tags, self.linked, tuple(x.number for x in blocks), containers, any(x.tag in HEADINGS for x in blocks), any(x.tag == "p" for x in blocks)))
         self.pieces, self.tags, self.linked = [], 0, 0
 
     def close_to(self, depth: int):
@@ -135,6 +139,10 @@ class LineParser(HTMLParser):
             self.mains.add(self.count)
         elif tag not in INLINE and tag not in HEADINGS and tag not in ("html", "body") and any(k in ("class", "id") and has_other_name(v) for k, v in attrs):
             self.hinted.add(self.count)
+            if any(k in ("class", "id") and has_other_name(v, COMMENT_NAMES) for k, v in attrs):
+                self.asides.add(self.count)
+        if tag == "form":
+            self.asides.add(self.count)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -192,13 +200,29 @@ def other_parts(lines: list[Line], hinted: set[int], mains: set[int]) -> tuple[s
     return low - around, inside.keys() - low - around
 
 
+def without_asides(lines: list[Line], asides: set[int], mains: set[int]) -> list[Line]:
+    """Lines outside forms and reader comments; those that hold an <article> or <main>, or half of the text, stay."""
+    sizes: dict[int, int] = {}
+    around = set()
+    for line in lines:
+        for k, number in enumerate(line.within):
+            if number in asides:
+                sizes[number] = sizes.get(number, 0) + len(line.text)
+                if not mains.isdisjoint(line.within[k + 1 :]):
+                    around.add(number)
+    half = sum(len(x.text) for x in lines) / 2
+    gone = {number for number, size in sizes.items() if size < half} - around
+    return [x for x in lines if gone.isdisjoint(x.within)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines, mains, doubtful = parser.lines, parser.mains, set()
+    mains, doubtful = parser.mains, set()
+    lines = without_asides(parser.lines, parser.asides, mains) if parser.asides else parser.lines
     if lines and parser.hinted:
         low, doubtful = other_parts(lines, parser.hinted, mains)
         lines = [x for x in lines if low.isdisjoint(x.within)] or lines
@@ -222,7 +246,7 @@ def main_text(html: str | None) -> str:
         return "\n".join(x.text for x in lines if region in x.within)
     shared = set.intersection(*(set(x.within[: x.containers]) for x, _ in content))
     region = max(shared, default=0)
-    return "\n".join(x.text for x in lines if (not region or region in x.within) and 2 * x.linked <= len(x.text))
+    return "\n".join(x.text for x in lines if (not region or region in x.within) and (x.paragraph or 2 * x.linked <= len(x.text)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
