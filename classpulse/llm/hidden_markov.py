@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ CLASSES = END + 1
 STATES = 8
 PASSES = 13  # Baum-Welch steps, each over all training texts
 SEGMENT = 128  # tokens that training looks at in one go
+PIECES = 4096  # segments that a task trains on together, whatever texts they are from
 COUNTED = 400_000  # words that a task counts before it hands them on
 
 
@@ -65,9 +67,17 @@ class Vocabulary:
 
 
 def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """The bounded part of the word counts that every task needs."""
+    """The bounded part of the word counts that every task needs.
+
+    Its common words, at most COMMON, are those from a frequency on; no others
+    are sent to the driver.
+    """
     ending = OWN_CLASS + F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    frequency = F.floor(F.log2("n") * 64)  # steps of about 1 %
+    sizes = sorted(counts.groupBy(frequency.alias("step")).agg(F.count("*").alias("words")).collect(), reverse=True)
+    steps = [r["step"] for r, words in zip(sizes, accumulate(r["words"] for r in sizes)) if words <= COMMON]
+    top = counts.where(frequency >= min(steps)).collect() if steps else []
+    top.sort(key=lambda r: (-r["n"], bytes(r["word"])))
     own = [bytes(r["word"]) for r in top[:OWN_CLASS]]
     common = {bytes(r["word"]): (k if k < OWN_CLASS else OWN_CLASS + zlib.crc32(bytes(r["word"])[-2:]) % ENDINGS, r["n"]) for k, r in enumerate(top)}
     totals = np.ones(CLASSES)
@@ -151,9 +161,8 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     return back
 
 
-def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, moves and emissions; longer texts are looked at in segments."""
-    pieces = [s[at : at + SEGMENT] for s in sequences for at in range(0, len(s), SEGMENT)]
+def expected_counts(model: Model, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts of starts, moves and emissions."""
     move, emit = np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
     if not pieces:
         return np.zeros(STATES), move, emit
@@ -195,8 +204,9 @@ def train(encoded: DataFrame, words: Vocabulary, passes: int = PASSES) -> Model:
             total = np.zeros((1 + STATES + CLASSES, STATES))
             for b in batches:
                 own = [np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in b.column(0)]
-                for at in range(0, len(own), 1000):
-                    start, move, emit = expected_counts(shared.value, own[at : at + 1000])
+                pieces = [x[at : at + SEGMENT] for x in own for at in range(0, len(x), SEGMENT)]
+                for at in range(0, len(pieces), PIECES):
+                    start, move, emit = expected_counts(shared.value, pieces[at : at + PIECES])
                     total += np.concatenate([start[None], move, emit])
             row, state = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(state), pa.array(total[row, state])], ["row", "state", "n"])
