@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -93,11 +94,24 @@ class PassageIndex:
         m = len(self.items[k])
         return max(0, min(int(m * self.edit_share), (m - Q) // Q))
 
+    @cached_property
+    def budgets(self) -> np.ndarray:
+        return np.array([self.budget(k) for k in range(len(self.items))], np.int64)
+
+    @cached_property
+    def needed(self) -> np.ndarray:
+        """How many q-grams of each item a band must share with it."""
+        return np.maximum(1, np.array([len(x) + 1 - Q for x in self.items], np.int64) - Q * self.budgets)
+
+    @cached_property
+    def longest(self) -> int:
+        return max((len(x) + 2 * b for x, b in zip(self.items, self.budgets.tolist())), default=0)
+
     def search(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """Items found in a text: (item id, edits, item length, end of the passage in the normalized text)."""
         line, best = normalized(text), {}
         data = one_byte_each(line)
-        longest = max((len(x) + 2 * self.budget(k) for k, x in enumerate(self.items)), default=0)
+        longest = self.longest
         for at in range(0, max(len(data), 1), WINDOW):
             for k, edits, end in self._window(data[at : at + WINDOW + longest], line[at : at + WINDOW + longest]):
                 if k not in best or edits < best[k][0]:
@@ -126,8 +140,7 @@ class PassageIndex:
         at, first, n = at[last > first], first[last > first], (last - first)[last > first]
         if not len(at):
             return
-        budgets = np.array([self.budget(k) for k in range(len(self.items))], np.int64)
-        needed = np.array([max(1, len(x) + 1 - Q - Q * b) for x, b in zip(self.items, budgets)], np.int64)
+        budgets, needed = self.budgets, self.needed
         often = sum(np.bincount(item, minlength=len(self.items)) for item, _ in self._hits(at, first, n)) >= needed
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for item, diagonal in self._hits(at, first, n):
