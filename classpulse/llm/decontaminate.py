@@ -142,6 +142,8 @@ class PassageIndex:
             return
         budgets, needed = self.budgets, self.needed
         often = sum(np.bincount(item, minlength=len(self.items)) for item, _ in self._hits(at, first, n)) >= needed
+        if not often.any():
+            return
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for item, diagonal in self._hits(at, first, n):
             item, diagonal = item[often[item]], diagonal[often[item]]
