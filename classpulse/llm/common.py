@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from classpulse.plans.common import scratch_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, "documents.parquet"))
 
@@ -20,11 +23,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """Write a step's result to the cluster's shared folder and read it back.
 
     Later steps then start from files that survive lost executors instead of
-    recomputing a long lineage.
+    recomputing a long lineage.  Shuffle files of the step are removed once it
+    is written, as nothing reads them again.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, job)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
