@@ -1,13 +1,14 @@
-"""Audience jobs over decoded events: viewing sessions, student retention and regions."""
+"""Audience jobs over decoded events: sessions, retention, regions, attendance and shared accounts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from classpulse.operators import audience
+from classpulse.operators import attendance, audience
 from classpulse.operators.facts import typed_facts
 from classpulse.plans.common import decoded_lines, facts, metric_settings
+from classpulse.plans.merges import replace_lesson_dim
 from classpulse.sources.tables import read_table
 
 
@@ -25,3 +26,18 @@ def student_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 def audience_by_region_day(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
     """Where lessons are watched: the daily audience of each institution by country and province."""
     return audience.audience_by_region(facts(spark, base_dir, day), read_table(spark, base_dir, "ip_ranges"), metric_settings())
+
+
+def lesson_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attendance list of every scheduled live lesson, after rescheduled lessons took their newest times."""
+    return attendance.lesson_attendance(facts(spark, base_dir), replace_lesson_dim(spark, base_dir), metric_settings())
+
+
+def concurrent_account_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts' counted and really covered listening time, and how many lessons they watch at once."""
+    return attendance.concurrent_use(facts(spark, base_dir), metric_settings())
+
+
+def fill_missing_users(spark: SparkSession, base_dir: str, gap_seconds: int = 300) -> DataFrame:
+    """Decoded events with the users that lines without one most likely belong to."""
+    return attendance.fill_missing_users(decoded_lines(spark, base_dir), gap_seconds)

@@ -34,6 +34,7 @@ from classpulse.operators.normalize import (
     resolve_role as role_lookup,
     resolve_uid,
     derive_stream_id as stream_id_expr,
+    unmapped_codes as codes_without_entry,
 )
 from classpulse.plans.common import access_lines, decode_settings
 from classpulse.sources.tables import read_table
@@ -148,6 +149,11 @@ def lookup_platform(spark: SparkSession, base_dir: str) -> DataFrame:
     return platform_lookup(_cleaned(spark, base_dir), cm).select("value", "cmd_id", "platform")
 
 
+def unmapped_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes in the raw logs that the code maps lack, whose events drop out of the metrics."""
+    return codes_without_entry(_cleaned(spark, base_dir), read_table(spark, base_dir, "code_maps"))
+
+
 def classify_play_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live (1), on demand (2) or unknown (-1) per event."""
     s = decode_settings(spark)
