@@ -10,6 +10,7 @@ from classpulse.functions.text import unescape_hex
 from classpulse.operators.access_log import classify_requests, split_access_lines
 from classpulse.operators.decode import with_body_attributes
 from classpulse.operators.events import decode_events, event_json
+from classpulse.operators.normalize import clean_attribute_values
 from classpulse.settings import DecodeSettings
 
 # Made-up key and IV for the tests, not a deployment secret.
@@ -27,6 +28,20 @@ def test_unescape_examples(spark):
     assert got == ['a"b', "ab", "aZZb", "a", '"', "plain", None]
 
 
+def test_quotes_restored_first_change_no_other_escape(spark):
+    texts = [r"a\x\x22", r"a\x5\x22", r"\x\x22b", r"\x5C\x22", r"\x22\xE7\x22\x", r"\\x22x22"]
+    assert one_col(spark, texts, lambda v: unescape_hex(v, passes=1)) == ['a"', 'a5"', '"b', '\\"', '""', '\\"x22']
+
+
+def test_query_strings_and_values_are_read_without_regular_expressions_per_value(spark):
+    """Each line has about ten values, so that a regular expression for each took most of the decoder's time."""
+    events = spark.createDataFrame([({"a": "\t x \0", "b": " \n", "c": "y"},)], "attrs map<string,string>")
+    cleaned = clean_attribute_values(events.withColumn("query", query_string_map("attrs['a']")))
+    assert cleaned.first()["attrs"] == {"a": "x", "b": "-", "c": "y"}
+    plan = cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract" not in plan and "^[" not in plan
+
+
 def test_query_string_rules(spark):
     got = one_col(spark, ["/b?a=1&a=2&c&d=&e=x%20y&f=q==", "=e", "a==b", "/ping", "/b?x=1&", "/b?k=v?w"], query_string_map)
     assert got[0] == {"a": "2", "c": "-", "d": "-", "e": "x%20y", "f": "q=="}
