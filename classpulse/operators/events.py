@@ -120,4 +120,4 @@ def event_json(events: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ]
     typed_map = "map(" + ", ".join(f"'{k}', {v}" for k, v in typed) + ")"
     merged = overlay_sql("attrs", typed_map)
-    return events.withColumn("json", F.expr(f"to_json(map_from_entries(array_sort(map_entries({merged}))))"))
+    return events.withColumn("json", F.expr(f"to_json(map_from_entries(sort_array(map_entries({merged}))))"))
