@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,13 @@ from classpulse.operators.decode import body_attributes_sql, data_is_object_sql,
 
 
 def mentions(text: Column, ids: list[str]) -> Column:
-    """Whether one of ``ids`` stands in the text with no ASCII letter or digit beside it; false for NULL."""
+    """Whether one of ``ids`` stands in the text with no ASCII letter or digit beside it; false for NULL.
+
+    A plain search comes first, as most texts hold none of them.
+    """
+    held = reduce(Column.__or__, [text.contains(i) for i in ids])
     quoted = "|".join("\\Q" + i.replace("\\E", "\\E\\\\E\\Q") + "\\E" for i in ids)
-    return F.coalesce(text.rlike(f"(?<![0-9A-Za-z])(?:{quoted})(?![0-9A-Za-z])"), F.lit(False))
+    return F.coalesce(held & text.rlike(f"(?<![0-9A-Za-z])(?:{quoted})(?![0-9A-Za-z])"), F.lit(False))
 
 
 def erase_from_access_log(lines: DataFrame, ids: list[str], cipher_key: str, cipher_iv: str) -> DataFrame:
