@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from classpulse.llm import (
-    chunks, decontaminate, hidden_markov, html_text, language, packing, simhash, suffix_dedup, suffix_sort, token_files, winnowing,
+    chunks, common, decontaminate, hidden_markov, html_text, language, packing, simhash, suffix_dedup, suffix_sort, token_files, winnowing,
 )
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -67,6 +67,19 @@ def test_repeated_strings_are_removed(docs, texts):
     assert {r[0]: tuple(r[1:]) for r in suffix_dedup.remove_repeats(docs).collect()} == expected
 
 
+def test_texts_sent_to_shards_are_removed_once_sorted(docs, monkeypatch, tmp_path):
+    folders = []
+
+    def scratch(spark, job):
+        folders.append((job, tmp_path / job))
+        return str(tmp_path / job)
+
+    monkeypatch.setattr(common, "scratch_dir", scratch)
+    assert suffix_dedup.remove_repeats(docs).where("n_removed > 0").count()
+    assert {job for job, path in folders if path.exists()} == {"numbered-rows", "repeated-ranges"}
+    assert {job for job, path in folders if not path.exists()} == {"repeated-runs", "repeated-texts"}
+
+
 def test_cutting_repeats_keeps_columns_and_characters(docs):
     out = suffix_dedup.cut_repeats(docs)
     assert out.columns == docs.columns
