@@ -107,7 +107,7 @@ def run_until_stopped(query: StreamingQuery, stop: threading.Event, poll_seconds
     query.awaitTermination()
 
 
-def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.5, timeout_seconds: float = 600) -> None:
+def stop_gracefully(query: StreamingQuery, poll_seconds: float = 0.01, timeout_seconds: float = 600) -> None:
     """Let the running micro-batch finish, then stop: progress up to it is checkpointed."""
     deadline = time.time() + timeout_seconds
     while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
