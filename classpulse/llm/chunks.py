@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from classpulse.llm.common import ids_and_texts, read_documents, written
@@ -134,6 +134,12 @@ def extended(rows: DataFrame, ends: DataFrame) -> DataFrame:
         reach *= 8
 
 
+def repeated_chunks(chunks: DataFrame) -> DataFrame:
+    """Chunks that stand earlier too, each with the ``first`` place (id, row, at) of its digest; one shuffle."""
+    alike = Window.partitionBy("d1", "d2")
+    return chunks.withColumn("first", F.min(F.struct("id", "row", "at")).over(alike)).where("first < struct(id, row, at)")
+
+
 RUNS = "row long, id long, begin int, end int, whole boolean, sources array<long>, before long, before_place int, behind long, behind_place int"
 
 
@@ -178,9 +184,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     rows = ids_and_texts(docs).where("text != ''").select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
     rows = written(rows, "numbered-texts")
     chunks = written(document_chunks(rows), "chunks")
-    first = chunks.groupBy("d1", "d2").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = chunks.join(first.drop("n"), ["d1", "d2"]).where("first < struct(id, row, at)")
-    runs = written(chunk_runs(again), "chunk-runs")
+    runs = written(chunk_runs(repeated_chunks(chunks)), "chunk-runs")
     parts = runs.where("not whole")
     before = parts.select("row", F.col("begin").alias("place"), F.lit(False).alias("after"), F.col("before").alias("source"), F.col("before_place").alias("source_place"))
     behind = parts.select("row", F.col("end").alias("place"), F.lit(True).alias("after"), F.col("behind").alias("source"), F.col("behind_place").alias("source_place"))

@@ -205,6 +205,17 @@ def test_repeated_passages_are_found_and_others_left(docs):
     assert 21 in rows[210].earlier_docs
 
 
+def test_repeated_chunks_are_found_with_one_shuffle(spark):
+    rows = [(n, n // 2, 16 * at, 16, False, (n * 7 + at) % 5, at % 2) for n in range(12) for at in range(4)]
+    found = chunks.repeated_chunks(spark.createDataFrame(rows, chunks.CHUNKS))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    first = {}
+    for row, id_, at, *_, d1, d2 in rows:
+        first[d1, d2] = min(first.get((d1, d2), (id_, row, at)), (id_, row, at))
+    expected = sorted((r[0], r[2], first[r[5:]]) for r in rows if first[r[5:]] != (r[1], r[0], r[2]))
+    assert sorted((r.row, r.at, tuple(r.first)) for r in found.collect()) == expected
+
+
 def test_repeated_passages_reach_their_true_ends(spark):
     rnd = random.Random(12)
     prose = lambda n: "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
