@@ -150,11 +150,12 @@ def lockstep(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.nd
 def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each class sequence, by the scaled forward recursion."""
     order, values, starts, reach = lockstep(sequences)
-    result, alpha = np.zeros(len(sequences)), np.tile(model.start, (len(sequences), 1))
+    forward, emit = np.ascontiguousarray(model.move.T), np.ascontiguousarray(model.emit.T)
+    result, alpha = np.zeros(len(sequences)), np.repeat(model.start[:, None], len(sequences), axis=1)
     for t, n in enumerate(reach):
-        alpha = (alpha[:n] @ model.move if t else alpha[:n]) * model.emit[values[starts[:n] + t]]
-        scale = alpha.sum(axis=1)
-        alpha /= scale[:, None]
+        alpha = (forward @ alpha[:, :n] if t else alpha[:, :n]) * emit.take(values[starts[:n] + t], axis=1)
+        scale = alpha.sum(axis=0)
+        alpha /= scale
         result[:n] += np.log10(scale)
     back = np.empty(len(sequences))
     back[order] = result
@@ -162,7 +163,10 @@ def log_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 
 
 def expected_counts(model: Model, pieces: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, moves and emissions."""
+    """Baum-Welch counts of starts, moves and emissions.
+
+    Arrays hold one row per state, so that each operation runs along many pieces.
+    """
     move, emit = np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))
     if not pieces:
         return np.zeros(STATES), move, emit
@@ -170,25 +174,27 @@ def expected_counts(model: Model, pieces: list[np.ndarray]) -> tuple[np.ndarray,
     values = np.concatenate([values[starts[:n] + t] for t, n in enumerate(reach)])  # step by step
     ends = np.cumsum(reach)
     steps = [slice(end - n, end) for n, end in zip(reach, ends)]
-    chances, alphas = model.emit[values], np.empty((len(values), STATES))
-    alpha = np.tile(model.start, (len(pieces), 1))
+    forward = np.ascontiguousarray(model.move.T)
+    chances, alphas = np.ascontiguousarray(model.emit.T).take(values, axis=1), np.empty((STATES, len(values)))
+    alpha = np.repeat(model.start[:, None], len(pieces), axis=1)
     for t, step in enumerate(steps):
-        alpha = (alpha[: reach[t]] @ model.move if t else alpha) * chances[step]
-        scale = alpha.sum(axis=1, keepdims=True)
+        alpha = (forward @ alpha[:, : reach[t]] if t else alpha) * chances[:, step]
+        scale = alpha.sum(axis=0)
         alpha /= scale
-        chances[step] /= scale
-        alphas[step] = alpha
-    beta = np.ones((reach[-1], STATES))
+        chances[:, step] /= scale
+        alphas[:, step] = alpha
+    beta = np.ones((STATES, reach[-1]))
     for t in range(len(steps) - 1, -1, -1):
         if t + 1 < len(steps):
-            ahead = beta * chances[steps[t + 1]]
-            move += alphas[steps[t]][: len(ahead)].T @ ahead
-            beta = np.ones((reach[t], STATES))
-            beta[: len(ahead)] = ahead @ model.move.T
-        alphas[steps[t]] *= beta  # now the chance of each state, given the whole piece
+            ahead = beta * chances[:, steps[t + 1]]
+            n = ahead.shape[1]
+            move += alphas[:, steps[t]][:, :n] @ ahead.T
+            beta = np.ones((STATES, reach[t]))
+            beta[:, :n] = model.move @ ahead
+        alphas[:, steps[t]] *= beta  # now the chance of each state, given the whole piece
     for k in range(STATES):
-        emit[:, k] = np.bincount(values, alphas[:, k], CLASSES)
-    return alphas[steps[0]].sum(axis=0), model.move * move, emit
+        emit[:, k] = np.bincount(values, alphas[k], CLASSES)
+    return alphas[:, steps[0]].sum(axis=1), model.move * move, emit
 
 
 def train(encoded: DataFrame, words: Vocabulary, passes: int = PASSES) -> Model:

@@ -1,10 +1,11 @@
 """Corpus operators against brute-force versions, on small made-up documents with odd rows."""
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
-from math import log10
+from math import log10, prod
 
 import numpy as np
 import pytest
@@ -205,6 +206,27 @@ def test_repeated_passages_are_found_and_others_left(docs):
     assert 21 in rows[210].earlier_docs
 
 
+def test_expected_counts_equal_those_of_all_state_paths():
+    rnd = np.random.default_rng(3)
+    states, classes = hidden_markov.STATES, hidden_markov.CLASSES
+    start, move, emit = (rnd.random(shape) for shape in (states, (states, states), (classes, states)))
+    model = hidden_markov.Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    pieces = [np.array(p) for p in ([5, 9, 5], [7], [9, 5121 % classes], [1, 1, 1])]
+    starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((classes, states))
+    totals = []
+    for piece in pieces:
+        paths = [np.array(p) for p in itertools.product(range(states), repeat=len(piece))]
+        chance = [model.start[p[0]] * prod(model.move[p[:-1], p[1:]]) * prod(model.emit[piece, p]) for p in paths]
+        totals.append(log10(sum(chance)))
+        for path, share in zip(paths, np.array(chance) / sum(chance)):
+            starts[path[0]] += share
+            np.add.at(moves, (path[:-1], path[1:]), share)
+            np.add.at(emits, (piece, path), share)
+    for found, expected in zip(hidden_markov.expected_counts(model, pieces), (starts, moves, emits)):
+        assert np.allclose(found, expected)
+    assert np.allclose(hidden_markov.log_likelihoods(model, pieces), totals)
+
+
 def test_repeated_chunks_are_found_with_one_shuffle(spark):
     rows = [(n, n // 2, 16 * at, 16, False, (n * 7 + at) % 5, at % 2) for n in range(12) for at in range(4)]
     found = chunks.repeated_chunks(spark.createDataFrame(rows, chunks.CHUNKS))
