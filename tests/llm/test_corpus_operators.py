@@ -53,6 +53,14 @@ def test_suffixes_are_sorted_with_common_prefixes():
         assert common.tolist()[1:] == [len(os.path.commonprefix([a, b])) for a, b in zip(found, found[1:])]
 
 
+def test_pieces_between_minima_are_ranked_by_their_bytes():
+    """Long pieces are told apart beyond their first eight bytes; a last piece sorts before what it begins."""
+    text = np.frombuffer(b"abcdefghijkl" + b"abcdefghijkm" + b"abcdefghijkl" + b"ac" + b"abc", np.uint8)
+    starts = np.array([0, 12, 24, 36, 38])
+    size = np.array([13, 13, 13, 3, 3])
+    assert suffix_sort._name_pieces(text, starts, size, 100).tolist() == [2, 3, 2, 4, 1]
+
+
 def test_repeated_strings_are_removed(docs, texts):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
