@@ -177,3 +177,10 @@ def test_play_type_rules(spark, videotype, action, inst, expected):
     cm = spark.createDataFrame(CODE_MAPS, "map_name string, code string, value string")
     row = decode_events(df, cm, DecodeSettings(KEY, IV), allow_list=False).first()
     assert row.play_type == expected
+
+
+def test_attribute_values_are_trimmed_at_either_end(spark):
+    values = {"a": "x y", "b": " x", "c": "x\t", "d": "\u0000\n ", "e": "", "f": None, "g": "\u00a0x\u3000", "h": "\u7b2c "}
+    events = spark.createDataFrame([(values,)], "attrs map<string,string>")
+    expected = {"a": "x y", "b": "x", "c": "x", "d": "-", "e": "-", "f": "-", "g": "\u00a0x\u3000", "h": "\u7b2c"}
+    assert clean_attribute_values(events).first().attrs == expected
